@@ -40,7 +40,8 @@ def number_copies(df: DataFrame, cols: list[str] | None = None, chunk: int = 100
             F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk_lit).cast("long"))
         ).alias("_chunk"),
     )
-    big = starts.repartition().select(
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    big = starts.repartition(tasks).select(
         *cols,
         F.explode(
             F.sequence(

@@ -8,10 +8,12 @@ so version numbers and stages are derived from the log rather than stored.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearsight.schema import ARCHIVED, FINISHED, PRODUCTION
+from gearsight.schema import ARCHIVED, FINISHED, PRODUCTION, PROMOTIONS_SCHEMA
 
 
 def finished_runs(runs: DataFrame, tag: str) -> DataFrame:
@@ -73,8 +75,6 @@ def last_seq(promotions: DataFrame) -> int:
 
 
 def registration_row(spark, seq: int, name: str, run_id: str, model_path: str) -> DataFrame:
-    """One registration row of the promotions log."""
-    from gearsight.schema import PROMOTIONS_SCHEMA
-
-    row = spark.createDataFrame([(int(seq), name, run_id, model_path)], "seq long, model string, run_id string, model_path string")
-    return row.withColumn("registered_at", F.current_timestamp()).select(*PROMOTIONS_SCHEMA.fieldNames())
+    """One registration row of the promotions log, stamped with the current UTC time."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return spark.createDataFrame([(int(seq), name, run_id, model_path, now)], PROMOTIONS_SCHEMA)

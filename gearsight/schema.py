@@ -48,6 +48,7 @@ PAYLOAD_SCHEMA = T.StructType(
 READING_COLUMNS = ["ID", *CHANNELS, "TIMESTAMP"]
 GOLD_COLUMNS = [*READING_COLUMNS, "STATUS"]
 
+# Run and registration times are UTC wall-clock times without a zone.
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -58,8 +59,8 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("max_depth", T.IntegerType()),
         T.StructField("train_rows", T.LongType()),
         T.StructField("test_rows", T.LongType()),
-        T.StructField("start_time", T.TimestampType()),
-        T.StructField("end_time", T.TimestampType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("end_time", T.TimestampNTZType()),
         T.StructField("model_path", T.StringType()),
     ]
 )
@@ -70,6 +71,6 @@ PROMOTIONS_SCHEMA = T.StructType(
         T.StructField("model", T.StringType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("model_path", T.StringType()),
-        T.StructField("registered_at", T.TimestampType()),
+        T.StructField("registered_at", T.TimestampNTZType()),
     ]
 )
