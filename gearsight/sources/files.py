@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +26,12 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    """True when the path exists; False also for locations no file system can resolve."""
+    try:
+        fs, hpath = _fs(spark, path)
+        return bool(fs.exists(hpath))
+    except Py4JJavaError:
+        return False
 
 
 def same_location(spark: SparkSession, a: str, b: str) -> bool:
