@@ -63,7 +63,7 @@ def index_status_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Status labels numbered from most to least frequent, ties alphabetical."""
     labelled = inputs.retained_gold(spark, folder).filter(F.col("STATUS").isNotNull())
     counts = labelled.groupBy("STATUS").agg(F.count(F.lit(1)).alias("n"))
-    indexer = StringIndexer(inputCol="STATUS", outputCol="label", stringOrderType="frequencyDesc").fit(counts)
+    indexer = StringIndexer(inputCol="STATUS", outputCol="label", stringOrderType="frequencyDesc").fit(labelled)
     return indexer.transform(counts).select("STATUS", "n", "label")
 
 
@@ -91,7 +91,7 @@ def query_temp_view(spark: SparkSession, folder: str) -> DataFrame:
     view = f"scored_{abs(hash(folder)) % 10**8}"
     _rule_scored(spark, folder).createOrReplaceTempView(view)
     return spark.sql(
-        f"SELECT CAST(avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS accuracy FROM {view}"
+        f"SELECT avg(CASE WHEN prediction = label THEN 1.0D ELSE 0.0D END) AS accuracy FROM {view}"
     )
 
 
