@@ -97,7 +97,7 @@ PROFILE_BY_STATUS = (
 
 CHANNEL_HISTOGRAM_AN9 = (
     GOLD_CTE
-    + "\nSELECT STATUS, CAST(floor(AN9 / 0.25) AS BIGINT) AS bin, CAST(floor(AN9 / 0.25) AS BIGINT) * 0.25 AS lower,\n"
+    + "\nSELECT STATUS, CAST(floor(AN9 / 0.25) AS BIGINT) AS bin, CAST(CAST(floor(AN9 / 0.25) AS BIGINT) * 0.25 AS DOUBLE) AS lower,\n"
     "  count(*) AS n\nFROM retained WHERE STATUS IS NOT NULL AND AN9 IS NOT NULL GROUP BY 1, 2, 3"
 )
 
