@@ -9,19 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearsight.functions import before_cutoff, decode_payload, is_json_object
+from gearsight.functions import before_cutoff, decode_payload
 from gearsight.schema import CHANNELS, GOLD_COLUMNS, READING_COLUMNS, RETENTION_CUTOFF
 
+# Number of shuffle keys readings without an ID are spread over in the label join.
+NULL_ID_SALTS = 1024
+
+
+def _parsed_once(messages: DataFrame, value_col: str, *keep: str) -> DataFrame:
+    # Emitting the parsed struct from a one-element explode keeps the optimizer
+    # from copying the JSON parse into every predicate placed above it: each
+    # payload is parsed exactly once, however many filters follow.
+    return messages.select(*keep, F.explode(F.array(decode_payload(value_col))).alias("payload"))
+
 
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Each payload with its parse flag and decoded fields (value, parsed, ID, channels, TIMESTAMP)."""
-    payload = decode_payload(value_col)
-    return messages.select(
-        F.col(value_col).alias("value"),
-        is_json_object(value_col).alias("parsed"),
-        payload["ID"].alias("ID"),
-        *[payload[c].alias(c) for c in CHANNELS],
-        payload["TIMESTAMP"].alias("TIMESTAMP"),
+    parsed = _parsed_once(messages.withColumn("value", F.col(value_col)), "value", "value")
+    return parsed.select(
+        "value",
+        F.col("payload").isNotNull().alias("parsed"),
+        F.col("payload.ID").alias("ID"),
+        *[F.col(f"payload.{c}").alias(c) for c in CHANNELS],
+        F.col("payload.TIMESTAMP").alias("TIMESTAMP"),
     )
 
 
@@ -32,8 +42,7 @@ def flatten_payload(df: DataFrame, struct_col: str = "payload") -> DataFrame:
 
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Silver: one typed reading per message (ID, AN3..AN10, TIMESTAMP); bad text gives NULLs."""
-    parsed = messages.select(decode_payload(value_col).alias("payload"))
-    return flatten_payload(parsed).select(*READING_COLUMNS)
+    return flatten_payload(_parsed_once(messages, value_col)).select(*READING_COLUMNS)
 
 
 def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:
@@ -41,13 +50,21 @@ def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:
 
     The label table has one row per reading, so this is a large-to-large join
     and no broadcast is forced; adaptive execution picks the strategy at run
-    time and splits skewed partitions. Readings without an ID cannot match, so
-    they skip the join entirely instead of all landing in one shuffle partition.
+    time and splits skewed partitions. Readings without an ID can never match,
+    but hashed on a NULL key they would all land in one shuffle partition; a
+    random salt in a second join key spreads them over all partitions, while
+    readings with an ID keep salt 0, the label rows' salt.
     """
-    labels = status.select(F.col("ID").cast("long").alias("ID"), F.col("STATUS"))
-    with_id = readings.filter(F.col("ID").isNotNull()).join(labels, "ID", "left")
-    without_id = readings.filter(F.col("ID").isNull()).withColumn("STATUS", F.lit(None).cast("string"))
-    return with_id.select(*GOLD_COLUMNS).unionByName(without_id.select(*GOLD_COLUMNS))
+    labels = status.select(F.col("ID").cast("long").alias("_label_id"), F.lit(0).alias("_label_salt"), "STATUS")
+    salted = readings.withColumn(
+        "_salt", F.when(F.col("ID").isNull(), F.floor(F.rand(17) * NULL_ID_SALTS).cast("int")).otherwise(F.lit(0))
+    )
+    joined = salted.join(
+        labels,
+        (salted["ID"] == labels["_label_id"]) & (salted["_salt"] == labels["_label_salt"]),
+        "left",
+    )
+    return joined.select(*GOLD_COLUMNS)
 
 
 def retain_from(gold: DataFrame, cutoff: str = RETENTION_CUTOFF, ts_col: str = "TIMESTAMP") -> DataFrame:

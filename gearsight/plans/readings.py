@@ -24,13 +24,13 @@ from gearsight.sources.tables import keep_unless, overwrite_table
 
 def decode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every message value with its parse flag and leniently decoded fields."""
-    return decode_messages(inputs.messages(spark, folder))
+    return decode_messages(inputs.spread(inputs.messages(spark, folder).select("value")))
 
 
 def flatten_payload_struct(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed payload fields as top-level columns (AN3..AN10, ID, TIMESTAMP); key and value dropped."""
-    parsed = inputs.messages(spark, folder).select("key", "value", decode_payload("value").alias("payload"))
-    return flatten_payload(parsed.drop("key", "value"))
+    parsed = inputs.spread(inputs.messages(spark, folder).select("value")).select(decode_payload("value").alias("payload"))
+    return flatten_payload(parsed)
 
 
 def encode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
