@@ -75,6 +75,20 @@ def retain_from(gold: DataFrame, cutoff: str = RETENTION_CUTOFF, ts_col: str = "
     return gold.filter(F.col(ts_col).isNull() | ~before_cutoff(ts_col, cutoff))
 
 
+def label_readings_split(readings: DataFrame, status: DataFrame) -> DataFrame:
+    """Gold for inputs whose label side is bucketed by ID.
+
+    Same result as ``label_readings``. The join uses the plain ID key, so a
+    label table bucketed by ID is read in place with no shuffle; readings
+    without an ID are split off and appended with a NULL label instead of
+    being salted, which would change the join keys.
+    """
+    labels = status.select(F.col("ID").cast("long").alias("ID"), F.col("STATUS"))
+    with_id = readings.filter(F.col("ID").isNotNull()).join(labels, "ID", "left")
+    without_id = readings.filter(F.col("ID").isNull()).withColumn("STATUS", F.lit(None).cast("string"))
+    return with_id.select(*GOLD_COLUMNS).unionByName(without_id.select(*GOLD_COLUMNS))
+
+
 def batch_gold(messages: DataFrame, status: DataFrame) -> DataFrame:
     """Gold built in batch: parse every message and label it by ID."""
     return label_readings(parse_messages(messages.select("value")), status)

@@ -75,6 +75,7 @@ def seeded_positions(
     cols: list[str] | None = None,
     rows_per_bucket: int = 1_000_000,
     numbered: bool = False,
+    total: int | None = None,
 ) -> DataFrame:
     """Every row occurrence with ``position`` 1..N in a seeded random order.
 
@@ -85,9 +86,11 @@ def seeded_positions(
     count so each holds about ``rows_per_bucket`` rows.
     """
     cols = cols or [c for c in df.columns if c != COPY_COL]
+    # Occurrences are as many as input rows; counting the input avoids the copy shuffle.
+    rows = df.count() if total is None else total
     occ = df if numbered else number_copies(df, cols)
     occ = occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols))
-    bits = _bucket_bits(occ.count(), rows_per_bucket)
+    bits = _bucket_bits(rows, rows_per_bucket)
     bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long")
     occ = occ.withColumn("_b", bucket)
     counts = occ.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -106,16 +109,25 @@ def seeded_positions(
     )
 
 
-def cap_rows(df: DataFrame, n: int, seed: int, cols: list[str] | None = None, numbered: bool = False) -> DataFrame:
+def cap_rows(
+    df: DataFrame,
+    n: int,
+    seed: int,
+    cols: list[str] | None = None,
+    numbered: bool = False,
+    total: int | None = None,
+) -> DataFrame:
     """Exactly min(n, N) row occurrences, each equally likely to be kept, same rows at any partitioning.
 
-    When all rows fit under the cap nothing is ordered at all.
+    When all rows fit under the cap nothing is ordered at all. ``total`` is the
+    row count when the caller already knows it.
     """
     cols = cols or [c for c in df.columns if c != COPY_COL]
+    rows = df.count() if total is None else total
     occ = df if numbered else number_copies(df, cols)
-    if occ.count() <= n:
+    if rows <= n:
         return occ
-    positioned = seeded_positions(occ, seed, cols, numbered=True)
+    positioned = seeded_positions(occ, seed, cols, numbered=True, total=rows)
     return positioned.filter(F.col("position") <= F.lit(int(n))).drop("position")
 
 

@@ -116,9 +116,14 @@ def trained(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, tag: str
 
 
 def train_damage_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, tag: str = MODEL_TAG) -> DataFrame:
-    """Train, tune and evaluate the classifier; one row describing the run."""
+    """Train, tune and evaluate the classifier, append the run to the runs table; one row describing the run."""
+    from gearsight.plans.scoring import Registry
+
     run = trained(spark, folder, seed, tag)
-    return run.record(spark).select(
+    registry = Registry(spark, inputs.runs(spark, folder), inputs.promotions(spark, folder))
+    registry.record(run)
+    recorded = registry.runs().filter(F.col("run_id") == F.lit(run.run_id))
+    return recorded.select(
         "run_id", "model", "auroc", "accuracy", "max_depth", "train_rows", "test_rows", "model_path"
     )
 

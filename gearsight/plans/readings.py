@@ -18,8 +18,8 @@ from gearsight.operators.refine import (
 )
 from gearsight.plans import inputs
 from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, READING_COLUMNS
-from gearsight.session import fresh_folder
-from gearsight.sources.tables import keep_unless, overwrite_table
+from gearsight.session import fresh_folder, fresh_name
+from gearsight.sources.tables import keep_unless, overwrite_table, register_external_table
 
 
 def decode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +131,12 @@ def delete_where_predicate(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(version_2)
 
 
-def relabel_gold_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rebuilt in batch from the current labels, replacing the gold table."""
+def relabel_gold_batch(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """Gold rebuilt in batch from the current labels; the gold table name moves to the new version."""
     target = fresh_folder(spark, "gold")
     relabelled = label_readings(inputs.silver(spark, folder), inputs.status(spark, folder))
     overwrite_table(spark, relabelled.select(*GOLD_COLUMNS), target)
-    return spark.read.parquet(target)
+    return register_external_table(spark, table_name or fresh_name("turbine_gold"), target)
 
 
 def silver_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gearsight.operators.refine import label_readings, parse_messages, retain_from
+from gearsight.operators.refine import label_readings_split, parse_messages, retain_from
 from gearsight.schema import GOLD_COLUMNS, MESSAGE_SCHEMA, PAYLOAD_SCHEMA, READING_COLUMNS, RETENTION_CUTOFF
 from gearsight.session import fresh_name
 from gearsight.sources.messages import CSV_OPTIONS
@@ -47,13 +47,14 @@ def message_stream(spark: SparkSession, folder: str, max_files: int = 1) -> Data
     )
 
 
-def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema, max_files: int = 1000) -> DataFrame:
     """A table folder as a stream: its existing files first, then every file appended later.
 
     Folders written by a streaming sink are read through the sink's commit
-    log, so only committed files are seen.
+    log, so only committed files are seen. A backlog is taken in micro-batches
+    of at most ``max_files`` files, so a failed batch never redoes everything.
     """
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files)).parquet(path)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
@@ -93,12 +94,32 @@ def run_silver(spark: SparkSession, layers: Layers) -> None:
     register_external_table(spark, layers.table("silver"), layers.data("silver"))
 
 
+def bucketed_labels(spark: SparkSession, status_path: str, layers: Layers, buckets: int | None = None) -> DataFrame:
+    """A snapshot of the label table bucketed by ID, for this run of the gold stream.
+
+    Every micro-batch joins its readings with the labels. Bucketed by ID, the
+    label side is read in place and only the micro-batch is shuffled; without
+    it, each micro-batch would re-shuffle the whole label table.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = fresh_name(layers.table("labels"))
+    location = f"{layers.root}/labels/{name}"
+    (
+        read_table_by_path(spark, status_path)
+        .select("ID", "STATUS")
+        .write.bucketBy(buckets, "ID")
+        .sortBy("ID")
+        .option("path", location)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def run_gold(spark: SparkSession, layers: Layers, status_path: str) -> None:
     """Label new silver readings from the label table as it is at the start of this run."""
-    silver_schema = PAYLOAD_SCHEMA
-    silver = table_stream(spark, layers.data("silver"), silver_schema).select(*READING_COLUMNS)
-    status = read_table_by_path(spark, status_path)
-    drain(append_stream(label_readings(silver, status), layers.data("gold"), layers.checkpoint("gold")))
+    silver = table_stream(spark, layers.data("silver"), PAYLOAD_SCHEMA).select(*READING_COLUMNS)
+    labels = bucketed_labels(spark, status_path, layers)
+    drain(append_stream(label_readings_split(silver, labels), layers.data("gold"), layers.checkpoint("gold")))
     register_external_table(spark, layers.table("gold"), layers.data("gold"))
 
 
