@@ -116,19 +116,41 @@ def cap_rows(
     cols: list[str] | None = None,
     numbered: bool = False,
     total: int | None = None,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Exactly min(n, N) row occurrences, each equally likely to be kept, same rows at any partitioning.
 
-    When all rows fit under the cap nothing is ordered at all. ``total`` is the
-    row count when the caller already knows it.
+    The kept rows are those with the n smallest seeded hashes, the first n of
+    the seeded order. Rather than numbering every row, hash ranges are
+    counted (at most 2^20 totals reach the driver), every range wholly inside
+    the first n is kept by a plain filter, and only the one range that
+    straddles the cut is ordered. When all rows fit under the cap nothing is
+    ordered at all. ``total`` is the row count when the caller knows it.
     """
     cols = cols or [c for c in df.columns if c != COPY_COL]
     rows = df.count() if total is None else total
     occ = df if numbered else number_copies(df, cols)
     if rows <= n:
         return occ
-    positioned = seeded_positions(occ, seed, cols, numbered=True, total=rows)
-    return positioned.filter(F.col("position") <= F.lit(int(n))).drop("position")
+    bits = _bucket_bits(rows, rows_per_bucket)
+    hashed = occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols))
+    hashed = hashed.withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long"))
+    totals = sorted((r["_b"], r["_n"]) for r in hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect())
+    before, edge = 0, None
+    for bucket, count in totals:
+        if before + count >= n:
+            edge = bucket
+            break
+        before += count
+    whole = hashed.filter(F.col("_b") < F.lit(edge))
+    order = Window.partitionBy("_b").orderBy("_h", *cols, COPY_COL)
+    straddling = (
+        hashed.filter(F.col("_b") == F.lit(edge))
+        .withColumn("_rank", F.row_number().over(order))
+        .filter(F.col("_rank") <= F.lit(int(n - before)))
+        .drop("_rank")
+    )
+    return whole.unionByName(straddling).drop("_h", "_b")
 
 
 def split_parts(

@@ -59,3 +59,11 @@ def test_split_is_disjoint_complete_and_stable(spark):
     assert sa == sb and sum(sa.values()) == 520
     test_share = sum(n for k, n in sa.items() if k[3] == "test") / 520
     assert abs(test_share - 0.2) < 4 * (0.16 / 520) ** 0.5
+
+
+def test_cap_equals_the_first_positions(spark):
+    rows = _rows(spark)
+    first = seeded_positions(rows, 21, ["ID", "v"], rows_per_bucket=40).filter("position <= 137")
+    expected = Counter((r["ID"], r["v"], r["copy_no"]) for r in first.collect())
+    capped = cap_rows(rows, 137, 21, ["ID", "v"], rows_per_bucket=40)
+    assert Counter((r["ID"], r["v"], r["copy_no"]) for r in capped.collect()) == expected
