@@ -18,7 +18,8 @@ from gearsight.operators.refine import complete_channels, eligible_for_training
 from gearsight.operators.sampling import cap_rows, seeded_positions, split_parts
 from gearsight.plans import inputs
 from gearsight.schema import CHANNELS, GOLD_COLUMNS, MODEL_TAG
-from gearsight.session import fresh_folder
+from gearsight.session import fresh_folder, fresh_name
+from gearsight.sources.tables import sql_over_view
 
 DEFAULT_SEED = 42
 
@@ -88,10 +89,12 @@ def evaluate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_temp_view(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the fixed amplitude rule, computed with SQL over a temporary view."""
-    view = f"scored_{abs(hash(folder)) % 10**8}"
-    _rule_scored(spark, folder).createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT avg(CASE WHEN prediction = label THEN 1.0D ELSE 0.0D END) AS accuracy FROM {view}"
+    view = fresh_name("scored")
+    return sql_over_view(
+        spark,
+        _rule_scored(spark, folder),
+        view,
+        f"SELECT avg(CASE WHEN prediction = label THEN 1.0D ELSE 0.0D END) AS accuracy FROM {view}",
     )
 
 

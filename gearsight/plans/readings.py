@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearsight.functions import before_cutoff, decode_payload, encode_payload, name_prefix, status_from_file_name
@@ -142,3 +142,47 @@ def relabel_gold_batch(spark: SparkSession, folder: str, table_name: str | None
 def silver_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver in batch: every message value parsed into typed columns."""
     return inputs.silver(spark, folder).select(*READING_COLUMNS)
+
+
+def latest_reading_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    """One reading per ID: the latest version of re-sent readings, with how many versions arrived.
+
+    Producers re-send a reading with the same ID, a later timestamp and
+    corrected channels. The latest timestamp wins (undated versions count as
+    oldest); remaining ties go to the larger channel values. The choice is a
+    max over a struct, combined map-side, so an ID sent a million times costs
+    no more than one sent once.
+    """
+    readings = inputs.silver(spark, folder).filter(F.col("ID").isNotNull())
+    latest = readings.groupBy("ID").agg(
+        F.max(F.struct("TIMESTAMP", *CHANNELS)).alias("latest"), F.count(F.lit(1)).alias("versions")
+    )
+    return latest.select("ID", *[F.col(f"latest.{c}").alias(c) for c in CHANNELS], "latest.TIMESTAMP", "versions")
+
+
+def hot_message_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The most used message keys and their share of all messages, to plan partitioning.
+
+    A key left unset by producers (key 0) can carry a large share of the
+    traffic; anything partitioned by key inherits that skew. Counting is one
+    map-side-combined aggregation; the ranking runs over at most one row per
+    key, a bounded key space.
+    """
+    counts = inputs.messages(spark, folder).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.orderBy(F.desc("n"), F.asc_nulls_last("key"))
+    total = F.sum("n").over(Window.partitionBy())
+    ranked = counts.select(
+        "key", "n", (F.col("n") / total).cast("double").alias("share"), F.row_number().over(order).cast("int").alias("rank")
+    )
+    return ranked.filter(F.col("rank") <= F.lit(int(top)))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """How many message lines are exact repeats of an earlier delivery (at-least-once transport)."""
+    lines = inputs.messages(spark, folder).select("key", "value")
+    per_line = lines.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.agg(
+        F.sum("copies").cast("long").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeats"),
+    )

@@ -245,3 +245,25 @@ TABLE_PROPERTIES = (
     "SELECT * FROM (VALUES ('autoOptimize.optimizeWrite', 'true'), ('autoOptimize.autoCompact', 'true')) AS t(key, value)\n"
     "WHERE (SELECT count(*) FROM turbine_status) >= 0"
 )
+
+LATEST_READING_PER_ID = (
+    SILVER_CTE
+    + ",\nranked AS (\n  SELECT *, count(*) OVER (PARTITION BY ID) AS versions,\n"
+    "    row_number() OVER (PARTITION BY ID ORDER BY TIMESTAMP DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in _CHANNELS)
+    + ") AS r\n  FROM silver WHERE ID IS NOT NULL\n)\n"
+    f"SELECT ID, {_CH}, TIMESTAMP, versions FROM ranked WHERE r = 1"
+)
+
+HOT_MESSAGE_KEYS = (
+    "SELECT key, n, share, rank FROM (\n"
+    "  SELECT key, count(*) AS n, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share,\n"
+    "    CAST(row_number() OVER (ORDER BY count(*) DESC, key ASC NULLS LAST) AS INTEGER) AS rank\n"
+    "  FROM turbine_messages GROUP BY key) WHERE rank <= 10"
+)
+
+DUPLICATE_DELIVERIES = (
+    "SELECT CAST(sum(copies) AS BIGINT) AS lines, count(*) AS distinct_lines,\n"
+    "  CAST(sum(copies) - count(*) AS BIGINT) AS repeats\n"
+    "FROM (SELECT key, value, count(*) AS copies FROM turbine_messages GROUP BY key, value)"
+)

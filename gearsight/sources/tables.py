@@ -128,3 +128,9 @@ def delete_where(
     if name:
         register_external_table(spark, name, target)
     return spark.read.parquet(target)
+
+
+def sql_over_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Expose a DataFrame under a temporary name and run a SQL statement over it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(sql)
