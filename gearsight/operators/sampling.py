@@ -69,13 +69,24 @@ def _bucket_bits(rows: int, rows_per_bucket: int) -> int:
     return min(20, math.ceil(math.log2(rows / rows_per_bucket)))
 
 
+def _hashed_occurrences(df: DataFrame, seed: int, cols: list[str], numbered: bool) -> DataFrame:
+    # Written once to the checkpoint folder: the row count, the range totals and
+    # the final selection all read this copy instead of recomputing the input
+    # (parsing, labelling and copy numbering) for each of them.
+    occ = df if numbered else number_copies(df, cols)
+    return occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols)).checkpoint(eager=True)
+
+
+def _bucket(bits: int):
+    return F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long")
+
+
 def seeded_positions(
     df: DataFrame,
     seed: int,
     cols: list[str] | None = None,
     rows_per_bucket: int = 1_000_000,
     numbered: bool = False,
-    total: int | None = None,
 ) -> DataFrame:
     """Every row occurrence with ``position`` 1..N in a seeded random order.
 
@@ -86,13 +97,13 @@ def seeded_positions(
     count so each holds about ``rows_per_bucket`` rows.
     """
     cols = cols or [c for c in df.columns if c != COPY_COL]
-    # Occurrences are as many as input rows; counting the input avoids the copy shuffle.
-    rows = df.count() if total is None else total
-    occ = df if numbered else number_copies(df, cols)
-    occ = occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols))
-    bits = _bucket_bits(rows, rows_per_bucket)
-    bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long")
-    occ = occ.withColumn("_b", bucket)
+    occ = _hashed_occurrences(df, seed, cols, numbered)
+    bits = _bucket_bits(occ.count(), rows_per_bucket)
+    occ = occ.withColumn("_b", _bucket(bits))
+    within = Window.partitionBy("_b").orderBy("_h", *cols, COPY_COL)
+    numbered_rows = occ.withColumn("_rank", F.row_number().over(within))
+    if not bits:
+        return numbered_rows.withColumn("position", F.col("_rank").cast("long")).drop("_h", "_b", "_rank")
     counts = occ.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most 2^20 bucket rows: a bounded single-partition prefix sum and broadcast.
     offsets = counts.select(
@@ -101,11 +112,10 @@ def seeded_positions(
             F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    within = Window.partitionBy("_b").orderBy("_h", *cols, COPY_COL)
     return (
-        occ.join(F.broadcast(offsets), "_b")
-        .withColumn("position", (F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_h", "_b", "_offset")
+        numbered_rows.join(F.broadcast(offsets), "_b")
+        .withColumn("position", (F.col("_offset") + F.col("_rank")).cast("long"))
+        .drop("_h", "_b", "_offset", "_rank")
     )
 
 
@@ -115,7 +125,6 @@ def cap_rows(
     seed: int,
     cols: list[str] | None = None,
     numbered: bool = False,
-    total: int | None = None,
     rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Exactly min(n, N) row occurrences, each equally likely to be kept, same rows at any partitioning.
@@ -125,16 +134,15 @@ def cap_rows(
     counted (at most 2^20 totals reach the driver), every range wholly inside
     the first n is kept by a plain filter, and only the one range that
     straddles the cut is ordered. When all rows fit under the cap nothing is
-    ordered at all. ``total`` is the row count when the caller knows it.
+    ordered at all.
     """
     cols = cols or [c for c in df.columns if c != COPY_COL]
-    rows = df.count() if total is None else total
-    occ = df if numbered else number_copies(df, cols)
+    hashed = _hashed_occurrences(df, seed, cols, numbered)
+    rows = hashed.count()
     if rows <= n:
-        return occ
+        return hashed.drop("_h")
     bits = _bucket_bits(rows, rows_per_bucket)
-    hashed = occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols))
-    hashed = hashed.withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long"))
+    hashed = hashed.withColumn("_b", _bucket(bits))
     totals = sorted((r["_b"], r["_n"]) for r in hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).collect())
     before, edge = 0, None
     for bucket, count in totals:
