@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearsight.functions import seeded_hash, unit_interval
+from gearsight.session import materialize
 
 COPY_COL = "copy_no"
 
@@ -70,11 +71,11 @@ def _bucket_bits(rows: int, rows_per_bucket: int) -> int:
 
 
 def _hashed_occurrences(df: DataFrame, seed: int, cols: list[str], numbered: bool) -> DataFrame:
-    # Written once to the checkpoint folder: the row count, the range totals and
+    # Written once under the checkpoint folder: the row count, the range totals and
     # the final selection all read this copy instead of recomputing the input
     # (parsing, labelling and copy numbering) for each of them.
     occ = df if numbered else number_copies(df, cols)
-    return occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols)).checkpoint(eager=True)
+    return materialize(occ.withColumn("_h", occurrence_hash(seed, "shuffle", cols)), "occurrences")
 
 
 def _bucket(bits: int):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def fresh_name(purpose: str) -> str:
     """A new catalog table name that no other job uses."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a DataFrame once as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage: later actions read the written copy instead of
+    recomputing the plan, and a lost executor costs only a re-read.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
