@@ -40,9 +40,13 @@ def flatten_payload(df: DataFrame, struct_col: str = "payload") -> DataFrame:
     return df.select(f"{struct_col}.*")
 
 
-def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Silver: one typed reading per message (ID, AN3..AN10, TIMESTAMP); bad text gives NULLs."""
-    return flatten_payload(_parsed_once(messages, value_col)).select(*READING_COLUMNS)
+def parse_messages(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver: one typed reading per message (ID, AN3..AN10, TIMESTAMP); bad text gives NULLs.
+
+    Columns named in ``keep`` (such as the shard a message came from) come first.
+    """
+    parsed = _parsed_once(messages, value_col, *keep)
+    return parsed.select(*keep, *[F.col(f"payload.{c}").alias(c) for c in READING_COLUMNS])
 
 
 def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:

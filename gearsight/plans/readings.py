@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearsight.functions import before_cutoff, decode_payload, encode_payload, name_prefix, status_from_file_name
-from gearsight.operators import profiling
+from gearsight.operators import arrival, profiling
 from gearsight.operators.prepare import reading_ids, with_message_keys
 from gearsight.operators.refine import (
     decode_messages,
@@ -14,11 +14,12 @@ from gearsight.operators.refine import (
     filter_by_status,
     flatten_payload,
     label_readings,
+    parse_messages,
     retain_from,
 )
 from gearsight.plans import inputs
 from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, READING_COLUMNS
-from gearsight.session import fresh_folder, fresh_name
+from gearsight.session import fresh_folder, fresh_name, materialize
 from gearsight.sources.tables import keep_unless, overwrite_table, register_external_table
 
 
@@ -186,3 +187,17 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_lines"),
         (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeats"),
     )
+
+
+def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated readings per arrival-delay range behind earlier shards, with the share each watermark admits.
+
+    The shard and time of every dated reading are written once, since both
+    the per-shard maxima and the per-reading delays read them and parsing
+    the payloads is the costly step.
+    """
+    messages = inputs.spread(inputs.messages(spark, folder).select("file_name", "value"))
+    parsed = parse_messages(messages, keep=("file_name",)).select("file_name", "TIMESTAMP")
+    dated = materialize(parsed.filter(F.col("TIMESTAMP").isNotNull()), "dated-readings")
+    high_water = arrival.prior_high_water(arrival.shard_latest(dated))
+    return arrival.delay_buckets(arrival.reading_delays(dated, high_water))

@@ -21,23 +21,28 @@ def _number(field: str) -> str:
     )
 
 
-_DECODED = (
-    "decoded AS (\n"
-    "  SELECT value,\n"
-    "    coalesce(json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT', false) AS parsed,\n"
-    "    CASE WHEN coalesce(json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT', false)\n"
-    "         THEN TRY_CAST(value AS JSON) END AS j\n"
-    "  FROM turbine_messages\n"
-    "),\n"
-    "fields AS (\n"
-    "  SELECT value, parsed,\n"
-    "    CASE WHEN json_type(j, '$.ID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.ID') AS BIGINT) END AS ID,\n"
-    + "".join(f"    {_number(c)},\n" for c in _CHANNELS)
-    + "    CASE WHEN json_type(j, '$.TIMESTAMP') = 'VARCHAR'\n"
-    "         THEN TRY_CAST(json_extract_string(j, '$.TIMESTAMP') AS TIMESTAMPTZ) END AS TIMESTAMP\n"
-    "  FROM decoded\n"
-    ")"
-)
+def _decoded(keep: str = "") -> str:
+    """The decode CTEs; ``keep`` lists message columns carried along, each followed by a comma."""
+    return (
+        "decoded AS (\n"
+        f"  SELECT {keep}value,\n"
+        "    coalesce(json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT', false) AS parsed,\n"
+        "    CASE WHEN coalesce(json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT', false)\n"
+        "         THEN TRY_CAST(value AS JSON) END AS j\n"
+        "  FROM turbine_messages\n"
+        "),\n"
+        "fields AS (\n"
+        f"  SELECT {keep}value, parsed,\n"
+        "    CASE WHEN json_type(j, '$.ID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.ID') AS BIGINT) END AS ID,\n"
+        + "".join(f"    {_number(c)},\n" for c in _CHANNELS)
+        + "    CASE WHEN json_type(j, '$.TIMESTAMP') = 'VARCHAR'\n"
+        "         THEN TRY_CAST(json_extract_string(j, '$.TIMESTAMP') AS TIMESTAMPTZ) END AS TIMESTAMP\n"
+        "  FROM decoded\n"
+        ")"
+    )
+
+
+_DECODED = _decoded()
 
 _CH = ", ".join(_CHANNELS)
 
@@ -267,3 +272,37 @@ DUPLICATE_DELIVERIES = (
     "  CAST(sum(copies) - count(*) AS BIGINT) AS repeats\n"
     "FROM (SELECT key, value, count(*) AS copies FROM turbine_messages GROUP BY key, value)"
 )
+
+# Delay of each dated reading behind the latest time of all earlier shards
+# (by name), counted per power-of-two range of whole seconds.
+ARRIVAL_LATENESS = (
+    f"WITH {_decoded('file_name, ')},\n"
+    "dated AS (SELECT file_name, TIMESTAMP FROM fields WHERE TIMESTAMP IS NOT NULL),\n"
+    "shards AS (\n"
+    "  SELECT file_name, max(max(TIMESTAMP)) OVER (ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)\n"
+    "    AS high_water\n"
+    "  FROM dated GROUP BY file_name\n"
+    "),\n"
+    "delays AS (\n"
+    "  SELECT CASE WHEN epoch_us(s.high_water) > epoch_us(d.TIMESTAMP)\n"
+    "    THEN epoch_us(s.high_water) - epoch_us(d.TIMESTAMP) ELSE 0 END AS delay_us\n"
+    "  FROM dated d JOIN shards s USING (file_name)\n"
+    "),\n"
+    "secs AS (SELECT delay_us, delay_us // 1000000 AS s FROM delays),\n"
+    "powered AS (\n"
+    "  SELECT delay_us > 0 AS late, s,\n"
+    "    CASE WHEN s > 0 THEN length(bin(s)) - 1 END AS p\n"
+    "  FROM secs\n"
+    "),\n"
+    "buckets AS (\n"
+    "  SELECT late,\n"
+    "    CAST(CASE WHEN NOT late OR s = 0 THEN 0 ELSE (1::BIGINT << p) END AS BIGINT) AS lower_s,\n"
+    "    CAST(CASE WHEN NOT late THEN 0 WHEN s = 0 THEN 1 ELSE (1::BIGINT << (p + 1)) END AS BIGINT) AS upper_s,\n"
+    "    count(*) AS n\n"
+    "  FROM powered GROUP BY 1, 2, 3\n"
+    ")\n"
+    "SELECT late, lower_s, upper_s, n, CAST(n AS DOUBLE) / sum(n) OVER () AS share,\n"
+    "  CAST(sum(n) OVER (ORDER BY late, upper_s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)\n"
+    "    / sum(n) OVER () AS admitted_share\n"
+    "FROM buckets"
+)
