@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearsight.session import materialize
+from gearsight.operators.ordered import prior_max
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -27,29 +27,10 @@ def shard_latest(readings: DataFrame, shard_col: str = "file_name", ts_col: str
 def prior_high_water(per_shard: DataFrame, shard_col: str = "file_name", blocks: int | None = None) -> DataFrame:
     """Each shard with ``high_water``: the latest time over all shards before it by name (NULL for the first).
 
-    A running maximum in name order, without one task seeing every shard.
-    Shards are range-partitioned by name into contiguous, ordered blocks and
-    written once, so both passes below see the same blocks. Each block's own
-    maximum is prefix-maximised over the blocks (one row per block, a count
-    fixed by configuration and broadcast), and each shard takes the running
-    maximum of the shards before it inside its block.
+    A running maximum in name order, computed block-wise so no task sees
+    every shard.
     """
-    blocks = blocks or int(per_shard.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(
-        per_shard.repartitionByRange(int(blocks), shard_col).withColumn("_block", F.spark_partition_id()),
-        "shard-blocks",
-    )
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_prior = (
-        ranged.groupBy("_block")
-        .agg(F.max("latest").alias("_block_latest"))
-        .select("_block", F.max("_block_latest").over(earlier_blocks).alias("_before_block"))
-    )
-    earlier_in_block = Window.partitionBy("_block").orderBy(shard_col).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_before_in_block", F.max("latest").over(earlier_in_block))
-    return within.join(F.broadcast(block_prior), "_block").select(
-        shard_col, "latest", F.greatest("_before_block", "_before_in_block").alias("high_water")
-    )
+    return prior_max(per_shard, shard_col, "latest", "high_water", blocks).select(shard_col, "latest", "high_water")
 
 
 def reading_delays(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearsight.functions import encode_payload, message_key, status_from_file_name
+from gearsight.operators.ordered import positions
 from gearsight.schema import CHANNELS
 
 _LINE_BITS = 32
@@ -16,13 +17,12 @@ _LINE_BITS = 32
 def reading_ids(lines: DataFrame) -> DataFrame:
     """Adds ``ID``: a unique 64-bit reading ID from the line's file and line number.
 
-    Files are numbered in name order (one row per file, as many as the file
-    listing holds), and ID = file number * 2^32 + line number. The ID depends
-    only on the line itself, never on partitioning or task order.
+    Files are numbered 0, 1, 2, ... in name order, block-wise so no task
+    sees every file name, and ID = file number * 2^32 + line number. The ID
+    depends only on the line itself, never on partitioning or task order.
     """
-    files = lines.select("file_name").distinct()
-    numbered = files.select("file_name", (F.row_number().over(Window.orderBy("file_name")) - 1).alias("_file_no"))
-    return lines.join(numbered, "file_name").withColumn(
+    files = positions(lines.select("file_name").distinct(), "file_name").withColumnRenamed("position", "_file_no")
+    return lines.join(files, "file_name").withColumn(
         "ID", F.shiftleft(F.col("_file_no").cast("long"), _LINE_BITS) + F.col("line_no").cast("long")
     ).drop("_file_no")
 

@@ -166,16 +166,18 @@ def hot_message_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFra
 
     A key left unset by producers (key 0) can carry a large share of the
     traffic; anything partitioned by key inherits that skew. Counting is one
-    map-side-combined aggregation; the ranking runs over at most one row per
-    key, a bounded key space.
+    map-side-combined aggregation; the top keys come from a top-k that keeps
+    ``top`` rows per partition before merging, and only those rows are
+    ranked. The total is one number brought back to the driver.
     """
     counts = inputs.messages(spark, folder).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.desc("n"), F.asc_nulls_last("key"))
-    total = F.sum("n").over(Window.partitionBy())
-    ranked = counts.select(
-        "key", "n", (F.col("n") / total).cast("double").alias("share"), F.row_number().over(order).cast("int").alias("rank")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    order = [F.desc("n"), F.asc_nulls_last("key")]
+    leaders = counts.orderBy(*order).limit(int(top))
+    share = (F.col("n") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
+    return leaders.select(
+        "key", "n", share.alias("share"), F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
     )
-    return ranked.filter(F.col("rank") <= F.lit(int(top)))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
