@@ -25,9 +25,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders handed out by ``fresh_folder`` in this process: the only existing
+# folders a job may replace.
+_MADE: set[str] = set()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one job's outputs."""
-    return f"{checkpoint_root(spark)}/gearsight/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/gearsight/{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(folder)
+    return folder
+
+
+def made_here(path: str) -> bool:
+    """True when the path is, or lies inside, a folder this process made with ``fresh_folder``."""
+    path = path.rstrip("/")
+    return any(path == m or path.startswith(m + "/") for m in _MADE)
 
 
 def fresh_name(purpose: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from gearsight.session import made_here
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,3 +41,18 @@ def same_location(spark: SparkSession, a: str, b: str) -> bool:
     fs_a, pa = _fs(spark, a)
     fs_b, pb = _fs(spark, b)
     return fs_a.makeQualified(pa).toString().rstrip("/") == fs_b.makeQualified(pb).toString().rstrip("/")
+
+
+def refuse_foreign_replace(spark: SparkSession, path: str) -> None:
+    """Fail before writing when replacing ``path`` would delete data this run did not make.
+
+    Replacing is allowed for a path that does not exist yet and for folders
+    this process made; anything else is refused, so a job never removes
+    data it was only pointed at. New versions of such a table go to a fresh
+    folder, and the catalog name is moved to it.
+    """
+    if exists(spark, path) and not made_here(path):
+        raise ValueError(
+            f"refusing to replace {path}: it holds data this run did not write; "
+            "write the new version to a new folder and point the table name at it"
+        )

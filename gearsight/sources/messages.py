@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearsight.schema import MESSAGE_SCHEMA
+from gearsight.sources.files import refuse_foreign_replace
 
 # CSV dialect of message shards: quotes inside values are doubled, so commas,
 # quotes and backslashes in a payload survive unchanged. No header line.
@@ -21,8 +22,10 @@ def write_message_shards(df: DataFrame, folder: str, shards: int = 5000) -> None
     """Replace a folder with the messages spread round-robin over at most ``shards`` CSV files.
 
     Round-robin spreading gives files of near-equal size whatever the keys,
-    so a hot key cannot make one huge shard.
+    so a hot key cannot make one huge shard. A folder holding data this run
+    did not write is refused rather than replaced.
     """
+    refuse_foreign_replace(df.sparkSession, folder)
     (
         df.select(F.col("key").cast("long"), F.col("value"))
         .repartition(int(shards))

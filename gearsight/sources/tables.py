@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.sources.files import same_location
+from gearsight.sources.files import refuse_foreign_replace, same_location
 
 
 def read_table_by_path(spark: SparkSession, path: str) -> DataFrame:
@@ -61,8 +61,14 @@ def _refuse_self_overwrite(spark: SparkSession, df: DataFrame, target: str) -> N
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace a table folder's whole contents, refusing a write whose source is the target itself."""
+    """Replace a table folder's whole contents.
+
+    Refused when the data being written is read from the target itself, and
+    when the target holds data this run did not make (see
+    ``refuse_foreign_replace``).
+    """
     _refuse_self_overwrite(spark, df, path)
+    refuse_foreign_replace(spark, path)
     df.write.mode("overwrite").parquet(path)
 
 

@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gearsight.session import fresh_folder
 from gearsight.sources import tables
+from gearsight.sources.messages import write_message_shards
 
 
 def _scratch():
@@ -23,7 +25,7 @@ def _files(folder):
 
 
 def test_overwrite_refuses_its_own_source(spark):
-    folder = os.path.join(_scratch(), "t")
+    folder = fresh_folder(spark, "t")
     spark.range(10).write.parquet(folder)
     with pytest.raises(ValueError):
         tables.overwrite_table(spark, spark.read.parquet(folder).filter("id > 3"), folder)
@@ -32,6 +34,19 @@ def test_overwrite_refuses_its_own_source(spark):
     assert sorted(r[0] for r in spark.read.parquet(folder).collect()) == [0, 1, 2, 3]
 
 
+def test_overwrite_refuses_data_it_did_not_write(spark):
+    folder = os.path.join(_scratch(), "t")
+    spark.range(10).write.parquet(folder)
+    with pytest.raises(ValueError):
+        tables.overwrite_table(spark, spark.range(4), folder)
+    with pytest.raises(ValueError):
+        write_message_shards(spark.range(4).select(F.col("id").alias("key"), F.lit("v").alias("value")), folder, 2)
+    assert spark.read.parquet(folder).count() == 10
+    fresh = os.path.join(_scratch(), "new")
+    tables.overwrite_table(spark, spark.range(4), fresh)
+    assert spark.read.parquet(fresh).count() == 4
+
+
 def test_compaction_keeps_every_row_in_few_files(spark):
     root = _scratch()
     source = os.path.join(root, "small")
