@@ -306,3 +306,10 @@ ARRIVAL_LATENESS = (
     "    / sum(n) OVER () AS admitted_share\n"
     "FROM buckets"
 )
+
+# Reading IDs: the file's position in name order (from 0) times 2^32, plus the line number.
+ASSIGNED_READING_IDS = (
+    "SELECT file_name, CAST(line_no AS BIGINT) AS line_no,\n"
+    "  CAST((dense_rank() OVER (ORDER BY file_name) - 1) * 4294967296 + line_no AS BIGINT) AS ID\n"
+    "FROM sensor_files"
+)
