@@ -203,3 +203,13 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     dated = materialize(parsed.filter(F.col("TIMESTAMP").isNotNull()), "dated-readings")
     high_water = arrival.prior_high_water(arrival.shard_latest(dated))
     return arrival.delay_buckets(arrival.reading_delays(dated, high_water))
+
+
+def channel_correlation_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per labelled status, how strongly each pair of channels moves together in retained gold.
+
+    Damage shows in AN8 to AN10; comparing the pairwise correlations of
+    damaged and healthy units tells whether those channels carry separate
+    evidence or repeat one signal.
+    """
+    return profiling.channel_correlations(inputs.retained_gold(spark, folder))

@@ -313,3 +313,17 @@ ASSIGNED_READING_IDS = (
     "  CAST((dense_rank() OVER (ORDER BY file_name) - 1) * 4294967296 + line_no AS BIGINT) AS ID\n"
     "FROM sensor_files"
 )
+
+_PAIRS = [(a, b) for i, a in enumerate(_CHANNELS) for b in _CHANNELS[i + 1 :]]
+
+# Pearson correlation of each channel pair per labelled status, over rows with both channels present.
+CHANNEL_CORRELATION_BY_STATUS = (
+    GOLD_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT STATUS, '{a}' AS channel_a, '{b}' AS channel_b,\n"
+        f"  count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, corr({a}, {b}) AS corr\n"
+        "FROM retained WHERE STATUS IS NOT NULL GROUP BY STATUS"
+        for a, b in _PAIRS
+    )
+)
