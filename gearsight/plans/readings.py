@@ -168,10 +168,12 @@ def hot_message_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFra
     traffic; anything partitioned by key inherits that skew. Counting is one
     map-side-combined aggregation; the top keys come from a top-k that keeps
     ``top`` rows per partition before merging, and only those rows are
-    ranked. The total is one number brought back to the driver.
+    ranked. The total is the table's row count, which Parquet answers from
+    file metadata, brought back to the driver as one number.
     """
-    counts = inputs.messages(spark, folder).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    messages = inputs.messages(spark, folder)
+    counts = messages.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    total = messages.count()
     order = [F.desc("n"), F.asc_nulls_last("key")]
     leaders = counts.orderBy(*order).limit(int(top))
     share = (F.col("n") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
