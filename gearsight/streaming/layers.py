@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gearsight.operators.refine import label_readings_split, parse_messages, retain_from
@@ -94,24 +97,43 @@ def run_silver(spark: SparkSession, layers: Layers) -> None:
     register_external_table(spark, layers.table("silver"), layers.data("silver"))
 
 
+def _committed_snapshot(spark: SparkSession, pattern: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    if not found:
+        return None
+    return sorted(found[i].getPath().getParent().toString() for i in range(len(found)))[0]
+
+
 def bucketed_labels(spark: SparkSession, status_path: str, layers: Layers, buckets: int | None = None) -> DataFrame:
-    """A snapshot of the label table bucketed by ID, for this run of the gold stream.
+    """A snapshot of the label table bucketed by ID, shared by every run while the labels are unchanged.
 
     Every micro-batch joins its readings with the labels. Bucketed by ID, the
     label side is read in place and only the micro-batch is shuffled; without
-    it, each micro-batch would re-shuffle the whole label table.
+    it, each micro-batch would re-shuffle the whole label table. The label
+    table has a row per reading, so the snapshot is keyed by its file list
+    and bucket count (a rewrite or an append always adds new file names) and
+    a committed snapshot is reused rather than rebuilt on every catch-up run.
+    Each build writes to its own attempt folder, so an interrupted build is
+    never mistaken for a complete one and nothing needs deleting.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = fresh_name(layers.table("labels"))
-    location = f"{layers.root}/labels/{name}"
-    (
-        read_table_by_path(spark, status_path)
-        .select("ID", "STATUS")
-        .write.bucketBy(buckets, "ID")
-        .sortBy("ID")
-        .option("path", location)
-        .saveAsTable(name)
-    )
+    source = read_table_by_path(spark, status_path).select(F.col("ID").cast("long").alias("ID"), "STATUS")
+    digest = hashlib.sha256("\n".join([str(buckets), *sorted(source.inputFiles())]).encode()).hexdigest()[:20]
+    name = f"{layers.table('labels')}_{digest}"
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    committed = _committed_snapshot(spark, f"{layers.root}/labels/{digest}/*/_SUCCESS")
+    if committed is not None:
+        escaped = committed.replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} (ID BIGINT, STATUS STRING) USING parquet "
+            f"CLUSTERED BY (ID) SORTED BY (ID) INTO {buckets} BUCKETS LOCATION '{escaped}'"
+        )
+        return spark.table(name)
+    location = f"{layers.root}/labels/{digest}/{uuid.uuid4().hex[:12]}"
+    source.write.bucketBy(buckets, "ID").sortBy("ID").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import tempfile
@@ -11,7 +12,7 @@ from gearsight.operators.refine import batch_gold
 from gearsight.schema import GOLD_COLUMNS
 from gearsight.sources.messages import read_messages
 from gearsight.streaming.feeds import file_batches
-from gearsight.streaming.layers import Layers, apply_retention, catch_up
+from gearsight.streaming.layers import Layers, apply_retention, bucketed_labels, catch_up
 
 
 def _payload(i: int, ts: str | None) -> str:
@@ -76,3 +77,20 @@ def test_one_file_per_micro_batch(spark):
     out = file_batches(spark, raw, os.path.join(root, "batches"), os.path.join(root, "ck"), 1).collect()
     assert sorted(r["batch"] for r in out) == [0, 1]
     assert {r["file_name"]: r["rows"] for r in out} == {"part-00000.csv": 3, "part-00001.csv": 3}
+
+
+def test_label_snapshot_is_reused_until_the_labels_change(spark):
+    root, raw, status_path = _setup(spark)
+    layers = Layers.fresh(os.path.join(root, "lake"))
+    first = bucketed_labels(spark, status_path, layers, buckets=4).inputFiles()
+    assert bucketed_labels(spark, status_path, layers, buckets=4).inputFiles() == first
+    # Without its catalog entry, as in a new session, the committed snapshot is attached again, not rebuilt.
+    for t in spark.catalog.listTables():
+        if t.name.startswith(layers.table("labels")):
+            spark.sql(f"DROP TABLE {t.name}")
+    assert sorted(bucketed_labels(spark, status_path, layers, buckets=4).inputFiles()) == sorted(first)
+    assert len(glob.glob(os.path.join(root, "lake", "labels", "*", "*"))) == 1
+    spark.createDataFrame([(9, "damaged")], "ID long, STATUS string").write.mode("append").parquet(status_path)
+    changed = bucketed_labels(spark, status_path, layers, buckets=4)
+    assert sorted(r["ID"] for r in changed.collect()) == [7, 9, 2**40 + 1, 2**40 + 3]
+    assert len(glob.glob(os.path.join(root, "lake", "labels", "*", "*"))) == 2
