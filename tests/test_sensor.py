@@ -58,3 +58,24 @@ def test_ids_unique_and_messages_round_trip(spark):
     for r in rows:
         d = decoded[r["ID"]]
         assert d["TIMESTAMP"] == r["TIMESTAMP"]
+
+
+def test_split_plain_files_are_numbered_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Invented plain (uncompressed) files large enough to be split many times.
+    sizes = {"H7.csv": 900, "D8.csv": 40, "H9.csv": 1}
+    for name, n in sizes.items():
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("\n".join(",".join([str(i)] * 8) for i in range(1, n + 1)) + "\n")
+    keep = {k: spark.conf.get(k) for k in ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.csv(root).rdd.getNumPartitions() > len(sizes)
+        rows = read_sensor_files(spark, root).collect()
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    for name, n in sizes.items():
+        mine = sorted((r["line_no"], r["AN3"]) for r in rows if r["file_name"] == name)
+        assert mine == [(i, float(i)) for i in range(1, n + 1)]
