@@ -9,6 +9,7 @@ next stage reads it from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearsight.llm import jobs, quality, repeats, simhash, toxicity
 from gearsight.llm.common import stored
@@ -30,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages that earlier ones hold."""
-    return repeats.remove_repeats(docs)
+    """All documents, without the passages that earlier ones hold, and with their new lengths."""
+    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
