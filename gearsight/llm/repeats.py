@@ -145,8 +145,9 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                     pa.array([b for b, _ in rows], pa.int64()),
                     pa.array([np.ascontiguousarray(p[:, 0]).view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for _, p in rows], pa.binary()),
                     pa.array([np.ascontiguousarray(p[:, 1]) for _, p in rows], pa.list_(pa.int64())),
+                    pa.array([int(ids[0])] * len(rows), pa.int64()),
                 ],
-                names=["bucket", "names", "docs"],
+                names=["bucket", "names", "docs", "batch"],
             )
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
@@ -154,19 +155,30 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         names = np.zeros((len(raw), 8), np.uint8)
         names[:, :5] = raw
         names = names.view(np.int64).ravel()
-        docs = table.column("docs").combine_chunks().flatten().to_numpy()
+        lists = table.column("docs").combine_chunks()
+        docs = lists.flatten().to_numpy()
+        shared = np.ones(len(names), dtype=bool)
         if key[0].as_py() >= 0:
             order = np.argsort(names, kind="stable")
-            names, docs = names[order], docs[order]
-            same = names[1:] == names[:-1]
-            shared = np.append(same, False) | np.append(False, same)
-            names, docs = names[shared], docs[shared]
+            same = names[order][1:] == names[order][:-1]
+            shared[order] = np.append(same, False) | np.append(False, same)
+        # Each batch gets back its own documents, in one row.
+        ends = np.append(0, np.cumsum(shared))[np.cumsum([0, *lists.value_lengths().to_pylist()])]
+        parts = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x[shared], pa.int64())) for x in (docs, names)]
+        answers = pa.table({"batch": table.column("batch"), "docs": parts[0], "names": parts[1]})
+        return answers.filter(pa.array(np.diff(ends) > 0))
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs, names = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "names"))
         order = np.argsort(docs, kind="stable")
         some, starts = np.unique(docs[order], return_index=True)
         return pa.table({"doc_id": pa.array(some, pa.int64()), "anchors": pa.array(_cut(names[order], starts), pa.list_(pa.int64()))})
 
-    asked = docs.mapInArrow(ask, "bucket long, names binary, docs array<long>")
-    found = asked.groupBy("bucket").applyInArrow(answer, "doc_id long, anchors array<long>")
+    asked = docs.mapInArrow(ask, "bucket long, names binary, docs array<long>, batch long")
+    answered = asked.groupBy("bucket").applyInArrow(answer, "batch long, docs array<long>, names array<long>")
+    found = answered.groupBy("batch").applyInArrow(gather, "doc_id long, anchors array<long>")
+    # Batches that happen to start with the same doc_id are gathered together, so each document has one row
+    # unless its rows were spread over batches.
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
