@@ -24,11 +24,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from gearsight.llm.common import kept_by_worker
+
 #: How texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces of text remembered by a Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: A text may be cut before white space that follows another character: no match of the pattern spans that point.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -73,8 +75,6 @@ class RankQueue:
 class BytePairs:
     """Encoder and decoder for one rank table."""
 
-    _made: dict[int, BytePairs] = {}
-
     def __init__(self, content: bytes, pattern: str = SPLIT_PATTERN):
         pairs = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -83,14 +83,6 @@ class BytePairs:
         self.queue = RankQueue(max(self.tokens) + 1)
         self.known: dict[str, bytes] = {}
 
-    @classmethod
-    def of(cls, content: bytes) -> BytePairs:
-        """The instance of this Python worker, which later tasks use again."""
-        key = hash(content)
-        if key not in cls._made:
-            cls._made[key] = cls(content)
-        return cls._made[key]
-
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""
         ranks = self.ranks
@@ -165,7 +157,7 @@ def encoder(spark: SparkSession, ranks_path: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pairs = BytePairs.of(content.value)
+        pairs = kept_by_worker("byte pairs", lambda: BytePairs(content.value))
         found = [pairs.encode(x) for x in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -179,7 +171,7 @@ def decoder(spark: SparkSession, ranks_path: str):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        pairs = BytePairs.of(content.value)
+        pairs = kept_by_worker("byte pairs", lambda: BytePairs(content.value))
         return pa.array([None if x is None else pairs.decode(x) for x in ids.to_pylist()], pa.binary())
 
     return decode

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +58,30 @@ def numbered(df: DataFrame, group: str, key: str, number: str) -> DataFrame:
     )
 
 
+_held: dict[str, Any] = {}
+
+
+def kept_by_worker(key: str, make: Callable[[], Any]) -> Any:
+    """An object that a Python worker keeps for its later tasks, until it needs another one instead."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
+def portions(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters; a longer text stands alone."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > chars:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    if some:
+        yield some
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The same rows, written once to the shared checkpoint folder and read back."""
     return materialize(df, purpose)

@@ -33,6 +33,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearsight.llm.common import kept_by_worker, portions
+
 ORDER = 4
 DECAY = 0.6
 #: A match spans at most this many letters.
@@ -49,7 +51,7 @@ BOUNDARIES = tuple(1 + i / 20 for i in range(31))
 ROUNDS = 5
 HARD_WORDS = 4000
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _STEPS = [(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)]
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -191,10 +193,11 @@ def train(texts: list[str], toxic: list[int]) -> Model:
 
     def kernel(words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(landmarks)))
-        for i, counts in enumerate(features(words)):
-            for code, value in counts.items():
-                for j, other in shared.get(code, ()):
-                    out[i, j] += value * other
+        for at in range(0, len(words), 1000):
+            for i, counts in enumerate(features(words[at : at + 1000]), start=at):
+                for code in counts.keys() & shared.keys():
+                    for j, other in shared[code]:
+                        out[i, j] += counts[code] * other
         return out
 
     values, vectors = np.linalg.eigh(kernel(positive[:LANDMARKS]))
@@ -224,31 +227,25 @@ def train(texts: list[str], toxic: list[int]) -> Model:
 
 
 class _Scorer:
-    """A model and the margins of the words it has met, kept by a Python worker for later tasks."""
-
-    _made: dict[str, _Scorer] = {}
+    """A model and the margins of the words it has met."""
 
     def __init__(self, model: Model):
         self.model = model
         self.known: dict[str, float] = {}
 
-    @classmethod
-    def of(cls, key: str, model: Model) -> _Scorer:
-        if key not in cls._made:
-            cls._made.clear()
-            cls._made[key] = cls(model)
-        return cls._made[key]
-
     def score(self, texts: list[str]) -> np.ndarray:
-        words = [units(x) for x in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            self.known.update(zip(some, self.model.margins(some).tolist()))
-        get = self.known.__getitem__
-        return self.model.score(np.array([max(map(get, w), default=self.model.bias) for w in words]))
+        worst: list[float] = []
+        for some in portions(texts):
+            words = [units(x) for x in some]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            new = list(set().union(*words) - self.known.keys())
+            for at in range(0, len(new), 20_000):
+                part = new[at : at + 20_000]
+                self.known.update(zip(part, self.model.margins(part).tolist()))
+            get = self.known.__getitem__
+            worst += [max(map(get, w), default=self.model.bias) for w in words]
+        return self.model.score(np.array(worst))
 
 
 def scorer(spark: SparkSession, model: Model):
@@ -257,7 +254,8 @@ def scorer(spark: SparkSession, model: Model):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_Scorer.of(key, sent.value).score([x or "" for x in texts.to_pylist()]))
+        known = kept_by_worker(key, lambda: _Scorer(sent.value))
+        return pa.array(known.score([x or "" for x in texts.to_pylist()]))
 
     return score
 

@@ -11,16 +11,17 @@ import os
 import re
 import unicodedata
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearsight.llm.common import map_batches
+from gearsight.llm.common import kept_by_worker, map_batches, portions
 
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: Control characters that str.split() takes for white space and tokenizers don't.
 _ODD = re.compile("[\x1c-\x1f]")
@@ -29,8 +30,6 @@ _ODD = re.compile("[\x1c-\x1f]")
 class WordTokens:
     """Ids of texts as little-endian 32-bit numbers, equal to what the tokenizer returns for the whole text."""
 
-    _made: dict[str, WordTokens] = {}
-
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -41,22 +40,16 @@ class WordTokens:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.spelling = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
 
-    @classmethod
-    def of(cls, content: str) -> WordTokens:
-        """The instance of this Python worker, which later tasks use again."""
-        if content not in cls._made:
-            cls._made[content] = cls(content)
-        return cls._made[content]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
-        split = [None if _ODD.search(x) or "<|" in x else x.split() for x in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*(x for x in split if x)) - self.known.keys())
-        self._learn(new)
-        get = self.known.__getitem__
-        return [self._whole(text) if words is None else b"".join(map(get, words)) for text, words in zip(texts, split)]
+        for some in portions(texts):
+            split = [None if _ODD.search(x) or "<|" in x else x.split() for x in some]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self._learn(list(set().union(*(x for x in split if x)) - self.known.keys()))
+            get = self.known.__getitem__
+            for text, words in zip(some, split):
+                yield self._whole(text) if words is None else b"".join(map(get, words))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -104,7 +97,8 @@ def token_pieces(docs: DataFrame, tokenizer, capacity: int, id_col: str = "doc_i
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = WordTokens.of(tokenizer.value).encode([x or "" for x in batch.column(1).to_pylist()])
+        tokens = kept_by_worker("word tokens", lambda: WordTokens(tokenizer.value))
+        ids = tokens.encode([x or "" for x in batch.column(1).to_pylist()])
         rows = []
         for doc, data in zip(batch.column(0).to_pylist(), ids):
             data += end
