@@ -30,7 +30,7 @@ from gearsight.llm.common import kept_by_worker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces of text remembered by a Python worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: A text may be cut before white space that follows another character: no match of the pattern spans that point.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -16,11 +16,15 @@ from gearsight.session import materialize
 SALTS = 256
 
 
-def map_batches(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """Rows that ``make`` returns (one Arrow array per column of ``schema``) for each batch of ``df``."""
+def map_batches(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], list], keeps: str | None = None) -> DataFrame:
+    """Rows that ``make`` returns (one Arrow array per column of ``schema``) for each batch of ``df``.
+
+    ``keeps`` names what ``make`` gets from ``kept_by_worker``; anything else is let go.
+    """
     names = [part.strip().split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go(keeps)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(make(batch), names=names)
 
@@ -69,6 +73,12 @@ def kept_by_worker(key: str, make: Callable[[], Any]) -> Any:
     return _held[key]
 
 
+def let_go(but: str | None = None) -> None:
+    """Frees what earlier tasks of this Python worker kept, so that it doesn't add to what comes next."""
+    if but not in _held:
+        _held.clear()
+
+
 def portions(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters; a longer text stands alone."""
     some, size = [], 0

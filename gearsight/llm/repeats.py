@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearsight.llm.common import free_name, map_batches, stored
+from gearsight.llm.common import free_name, let_go, stored
 from gearsight.llm.suffixes import common_prefix_reaches, packed_symbols, suffix_array
 
 LENGTH = 50
@@ -127,6 +127,7 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, anchors): names of the anchors of each document that other documents have too."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             ids = batch.column(0).to_numpy()
             owner, _, _, names = _segments(_utf8(batch.column(1)))
@@ -228,6 +229,7 @@ def _found_spans(docs: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, start, end) of repeated strings in documents given with their shared ``anchors``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), _utf8(batch.column(1))
             owner, start, count, names = _segments(texts)

@@ -51,7 +51,7 @@ BOUNDARIES = tuple(1 + i / 20 for i in range(31))
 ROUNDS = 5
 HARD_WORDS = 4000
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _STEPS = [(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)]
 _NOT_LETTERS = re.compile(r"[\W\d_]+")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gearsight.llm.common import kept_by_worker, map_batches, portions
 
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: Control characters that str.split() takes for white space and tokenizers don't.
 _ODD = re.compile("[\x1c-\x1f]")
@@ -110,4 +110,4 @@ def token_pieces(docs: DataFrame, tokenizer, capacity: int, id_col: str = "doc_i
         return [pa.array(c, type=k) for c, k in zip(columns, kinds)]
 
     columns = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return map_batches(columns, "doc_id long, piece int, start long, length long, ids_crc32 long", make)
+    return map_batches(columns, "doc_id long, piece int, start long, length long, ids_crc32 long", make, keeps="word tokens")
