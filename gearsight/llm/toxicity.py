@@ -46,7 +46,7 @@ SAMPLE_CHARS = 20_000
 #: Log-likelihood ratio from which a run of letters counts as over-represented in toxic documents.
 EVIDENCE = 10.0
 #: Margins tried as the boundary; the one with the fewest errors on the training documents is taken.
-BOUNDARIES = tuple(1 + i / 20 for i in range(31))
+BOUNDARIES = tuple(0.8 + i / 20 for i in range(35))
 #: Rounds of training, each with up to so many more clean words that the last machine got wrong.
 ROUNDS = 5
 HARD_WORDS = 4000
