@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,12 @@ def prepare_messages(lines: DataFrame, run_time: datetime, seed: int = 0) -> Dat
     """Each sensor line as a keyed message with its ID, timestamp, payload and label.
 
     Output: file_name, line_no, ID, key, TIMESTAMP (the run time, the same for
-    every row), value (the JSON payload) and STATUS (from the file name).
+    every row; UTC unless it names a zone), value (the JSON payload) and STATUS (from the file name).
     """
     ided = reading_ids(lines)
     keyed = with_message_keys(ided, seed, "ID")
-    stamped = keyed.withColumn("TIMESTAMP", F.lit(run_time).cast("timestamp"))
+    instant = run_time if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
+    stamped = keyed.withColumn("TIMESTAMP", F.lit(instant).cast("timestamp"))
     return stamped.select(
         "file_name",
         "line_no",

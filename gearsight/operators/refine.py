@@ -56,16 +56,15 @@ def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:
     and no broadcast is forced; adaptive execution picks the strategy at run
     time and splits skewed partitions. Readings without an ID can never match,
     but hashed on a NULL key they would all land in one shuffle partition; a
-    salt in a second join key, a hash of the reading itself, spreads them over
-    many keys, while readings with an ID keep salt 0, the label rows' salt.
-    The salt is deterministic, so a retried task rebuilds the same partitions;
-    copies of one reading share a salt and are left to adaptive skew splitting.
+    salt in a second join key, the row's number within its scan task, spreads
+    them over many keys however alike they are, while readings with an ID keep
+    salt 0, the label rows' salt.
     """
     labels = status.select(F.col("ID").cast("long").alias("_label_id"), F.lit(0).cast("long").alias("_label_salt"), "STATUS")
     salted = readings.withColumn(
         "_salt",
         F.when(
-            F.col("ID").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in readings.columns]), F.lit(NULL_ID_SALTS))
+            F.col("ID").isNull(), F.monotonically_increasing_id() % NULL_ID_SALTS
         ).otherwise(F.lit(0).cast("long")),
     )
     joined = salted.join(

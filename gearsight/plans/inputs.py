@@ -35,27 +35,14 @@ def promotions(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "model_promotions")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over the cluster when the scan yields fewer splits than cores.
-
-    JSON parsing is CPU-bound; a table stored as a few large row groups would
-    otherwise be parsed by a few tasks. Large tables already arrive in many
-    splits and are left as they are, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def silver(spark: SparkSession, folder: str) -> DataFrame:
     """Readings parsed from every message value."""
-    return parse_messages(spread(messages(spark, folder).select("value")))
+    return parse_messages(messages(spark, folder).select("value"))
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
     """Readings labelled from the label table, built in batch."""
-    return batch_gold(spread(messages(spark, folder).select("value")), status(spark, folder))
+    return batch_gold(messages(spark, folder).select("value"), status(spark, folder))
 
 
 def retained_gold(spark: SparkSession, folder: str) -> DataFrame:

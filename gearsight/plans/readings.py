@@ -25,12 +25,12 @@ from gearsight.sources.tables import keep_unless, overwrite_table, register_exte
 
 def decode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every message value with its parse flag and leniently decoded fields."""
-    return decode_messages(inputs.spread(inputs.messages(spark, folder).select("value")))
+    return decode_messages(inputs.messages(spark, folder).select("value"))
 
 
 def flatten_payload_struct(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed payload fields as top-level columns (AN3..AN10, ID, TIMESTAMP); key and value dropped."""
-    parsed = inputs.spread(inputs.messages(spark, folder).select("value")).select(decode_payload("value").alias("payload"))
+    parsed = inputs.messages(spark, folder).select("value").select(decode_payload("value").alias("payload"))
     return flatten_payload(parsed)
 
 
@@ -114,13 +114,15 @@ def training_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.eligibility_counts(exclusion_reason(inputs.retained_gold(spark, folder)))
 
 
-def retain_from_2020(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold replaced by its rows not dated before 2020, written as a new table version."""
+def retain_from_2020(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """Gold replaced by its rows not dated before 2020: a new version, to which the table name moves."""
+    name = table_name or fresh_name("turbine_gold")
     gold_v1 = fresh_folder(spark, "gold")
     inputs.gold(spark, folder).write.parquet(gold_v1)
+    gold = register_external_table(spark, name, gold_v1)
     gold_v2 = fresh_folder(spark, "gold")
-    retain_from(spark.read.parquet(gold_v1)).write.parquet(gold_v2)
-    return spark.read.parquet(gold_v2)
+    retain_from(gold).write.parquet(gold_v2)
+    return register_external_table(spark, name, gold_v2)
 
 
 def delete_where_predicate(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +202,7 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     the per-shard maxima and the per-reading delays read them and parsing
     the payloads is the costly step.
     """
-    messages = inputs.spread(inputs.messages(spark, folder).select("file_name", "value"))
+    messages = inputs.messages(spark, folder).select("file_name", "value")
     parsed = parse_messages(messages, keep=("file_name",)).select("file_name", "TIMESTAMP")
     dated = materialize(parsed.filter(F.col("TIMESTAMP").isNotNull()), "dated-readings")
     high_water = arrival.prior_high_water(arrival.shard_latest(dated))

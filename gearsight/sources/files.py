@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from gearsight.session import made_here
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,16 +44,45 @@ def same_location(spark: SparkSession, a: str, b: str) -> bool:
     return fs_a.makeQualified(pa).toString().rstrip("/") == fs_b.makeQualified(pb).toString().rstrip("/")
 
 
-def refuse_foreign_replace(spark: SparkSession, path: str) -> None:
-    """Fail before writing when replacing ``path`` would delete data this run did not make.
+def _plain(uri: str) -> str:
+    return uri.replace(":///", ":/").rstrip("/") + "/"
+
+
+def lies_below(spark: SparkSession, paths: list[str], folder: str) -> bool:
+    """True when any of the paths is the folder or lies anywhere inside it."""
+    fs, hpath = _fs(spark, folder)
+    top = _plain(fs.makeQualified(hpath).toString())
+    return any(_plain(path).startswith(top) for path in paths)
+
+
+def file_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Every data file below a folder as path, length and modification time, sorted."""
+    fs, hpath = _fs(spark, folder)
+    found, out = fs.listFiles(hpath, True), []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith((".", "_")):
+            out.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(out)
+
+
+def write_in_place(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool) -> str | None:
+    """Have ``write`` fill a new folder, then give it the name ``path``.
 
-    Replacing is allowed for a path that does not exist yet and for folders
-    this process made; anything else is refused, so a job never removes
-    data it was only pointed at. New versions of such a table go to a fresh
-    folder, and the catalog name is moved to it.
+    An existing folder is refused unless ``replace`` is set. It then stays as
+    it was until the new one is complete, and is kept under the returned name.
     """
-    if exists(spark, path) and not made_here(path):
-        raise ValueError(
-            f"refusing to replace {path}: it holds data this run did not write; "
-            "write the new version to a new folder and point the table name at it"
-        )
+    old = None
+    if exists(spark, path) and not replace:
+        raise ValueError(f"{path} exists; pass replace=True to put the new data in its place")
+    suffix = uuid.uuid4().hex[:12]
+    new = f"{path.rstrip('/')}__new-{suffix}"
+    write(new)
+    fs, target = _fs(spark, path)
+    if exists(spark, path):
+        old = f"{path.rstrip('/')}__before-{suffix}"
+        if not fs.rename(target, _fs(spark, old)[1]):
+            raise OSError(f"could not move {path} aside")
+    if not fs.rename(_fs(spark, new)[1], target):
+        raise OSError(f"could not move {new} to {path}")
+    return old

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearsight.schema import MESSAGE_SCHEMA
-from gearsight.sources.files import refuse_foreign_replace
+from gearsight.sources.files import write_in_place
 
 # CSV dialect of message shards: quotes inside values are doubled, so commas,
 # quotes and backslashes in a payload survive unchanged. No header line.
@@ -18,21 +18,15 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).options(**CSV_OPTIONS).csv(folder)
 
 
-def write_message_shards(df: DataFrame, folder: str, shards: int = 5000) -> None:
-    """Replace a folder with the messages spread round-robin over at most ``shards`` CSV files.
+def write_message_shards(df: DataFrame, folder: str, shards: int = 5000, replace: bool = False) -> None:
+    """Fill a folder with the messages spread round-robin over at most ``shards`` CSV files.
 
     Round-robin spreading gives files of near-equal size whatever the keys,
-    so a hot key cannot make one huge shard. A folder holding data this run
-    did not write is refused rather than replaced.
+    so a hot key cannot make one huge shard. An existing folder is refused
+    unless ``replace`` is set, and then kept aside (see ``write_in_place``).
     """
-    refuse_foreign_replace(df.sparkSession, folder)
-    (
-        df.select(F.col("key").cast("long"), F.col("value"))
-        .repartition(int(shards))
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .csv(folder)
-    )
+    dealt = df.select(F.col("key").cast("long"), F.col("value")).repartition(int(shards))
+    write_in_place(df.sparkSession, folder, lambda new: dealt.write.options(**CSV_OPTIONS).csv(new), replace)
 
 
 def rows_per_file(df: DataFrame) -> DataFrame:

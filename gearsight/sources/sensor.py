@@ -38,10 +38,6 @@ def _number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf
 
 
-def _never_split(paths: list[str]) -> bool:
-    return all(p.endswith(".gz") for p in paths)
-
-
 def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = SENSOR_SCHEMA) -> DataFrame:
     """All lines of the sensor files in a folder, typed by the declared schema.
 
@@ -75,8 +71,6 @@ def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = S
         + [T.StructField(c, schema[c].dataType) for c in channels]
     )
     numbered = raw.mapInPandas(_number_lines, local_schema)
-    if _never_split(raw.inputFiles()):
-        return numbered.select("file_name", "line_no", *channels)
     # Written once: the split counts and the final numbering both read this copy.
     numbered = materialize(numbered, "sensor-lines")
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)

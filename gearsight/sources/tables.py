@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.sources.files import refuse_foreign_replace, same_location
+from gearsight.sources.files import lies_below, same_location, write_in_place
 
 
 def read_table_by_path(spark: SparkSession, path: str) -> DataFrame:
@@ -53,23 +53,17 @@ def set_table_properties(spark: SparkSession, name: str, properties: dict[str, s
     return listed.filter(F.col("key").isin(list(properties))).select("key", "value")
 
 
-def _refuse_self_overwrite(spark: SparkSession, df: DataFrame, target: str) -> None:
-    for source in df.inputFiles():
-        parent = source.rsplit("/", 1)[0]
-        if same_location(spark, parent, target) or same_location(spark, source, target):
-            raise ValueError(f"refusing to overwrite {target}: the data being written is read from it")
+def overwrite_table(spark: SparkSession, df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a table folder, in place of its whole contents if ``replace`` is set.
 
-
-def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace a table folder's whole contents.
-
-    Refused when the data being written is read from the target itself, and
-    when the target holds data this run did not make (see
-    ``refuse_foreign_replace``).
+    Without ``replace`` an existing folder is refused. With it, the old version
+    is given up only once the new one is complete, and kept aside under another
+    name (see ``write_in_place``). Refused in any case when the data being
+    written is read from the target or a folder inside it.
     """
-    _refuse_self_overwrite(spark, df, path)
-    refuse_foreign_replace(spark, path)
-    df.write.mode("overwrite").parquet(path)
+    if lies_below(spark, df.inputFiles(), path):
+        raise ValueError(f"refusing to overwrite {path}: the data being written is read from it")
+    write_in_place(spark, path, lambda new: df.write.parquet(new), replace)
 
 
 def write_sized(df: DataFrame, path: str, max_rows: int = 500_000, mode: str = "errorifexists") -> None:

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gearsight.operators.refine import label_readings_split, parse_messages, retain_from
 from gearsight.schema import GOLD_COLUMNS, MESSAGE_SCHEMA, PAYLOAD_SCHEMA, READING_COLUMNS, RETENTION_CUTOFF
 from gearsight.session import fresh_name
+from gearsight.sources.files import file_versions
 from gearsight.sources.messages import CSV_OPTIONS
 from gearsight.sources.tables import read_table_by_path, register_external_table
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 @dataclass(frozen=True)
 class Layers:
@@ -73,10 +72,11 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None =
     return writer.start(path)
 
 
-def drain(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait until an available-now run has finished; fail loudly on error or timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def drain(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait until an available-now run has finished, however long that takes unless ``timeout_s`` is given."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not catch up within {timeout_s}s")
     error = query.exception()
@@ -112,15 +112,14 @@ def bucketed_labels(spark: SparkSession, status_path: str, layers: Layers, bucke
     Every micro-batch joins its readings with the labels. Bucketed by ID, the
     label side is read in place and only the micro-batch is shuffled; without
     it, each micro-batch would re-shuffle the whole label table. The label
-    table has a row per reading, so the snapshot is keyed by its file list
-    and bucket count (a rewrite or an append always adds new file names) and
-    a committed snapshot is reused rather than rebuilt on every catch-up run.
+    table has a row per reading, so the snapshot is keyed by its files'
+    names, lengths and modification times and the bucket count, and a committed snapshot is reused rather than rebuilt on every catch-up run.
     Each build writes to its own attempt folder, so an interrupted build is
     never mistaken for a complete one and nothing needs deleting.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = read_table_by_path(spark, status_path).select(F.col("ID").cast("long").alias("ID"), "STATUS")
-    digest = hashlib.sha256("\n".join([str(buckets), *sorted(source.inputFiles())]).encode()).hexdigest()[:20]
+    digest = hashlib.sha256("\n".join([str(buckets), *file_versions(spark, status_path)]).encode()).hexdigest()[:20]
     name = f"{layers.table('labels')}_{digest}"
     if spark.catalog.tableExists(name):
         return spark.table(name)
@@ -138,11 +137,16 @@ def bucketed_labels(spark: SparkSession, status_path: str, layers: Layers, bucke
 
 
 def run_gold(spark: SparkSession, layers: Layers, status_path: str) -> None:
-    """Label new silver readings from the label table as it is at the start of this run."""
+    """Label new silver readings from the label table as it is at the start of this run.
+
+    A gold table name that retention has moved to a snapshot stays there, so
+    that dropped rows don't come back; the next retention run adds the new rows.
+    """
     silver = table_stream(spark, layers.data("silver"), PAYLOAD_SCHEMA).select(*READING_COLUMNS)
     labels = bucketed_labels(spark, status_path, layers)
     drain(append_stream(label_readings_split(silver, labels), layers.data("gold"), layers.checkpoint("gold")))
-    register_external_table(spark, layers.table("gold"), layers.data("gold"))
+    if not spark.catalog.tableExists(layers.table("gold")):
+        register_external_table(spark, layers.table("gold"), layers.data("gold"))
 
 
 def catch_up(spark: SparkSession, source: str, layers: Layers, status_path: str, max_files: int = 1) -> None:

@@ -30,11 +30,29 @@ def test_overwrite_refuses_its_own_source(spark):
     with pytest.raises(ValueError):
         tables.overwrite_table(spark, spark.read.parquet(folder).filter("id > 3"), folder)
     assert spark.read.parquet(folder).count() == 10
-    tables.overwrite_table(spark, spark.range(4), folder)
+    tables.overwrite_table(spark, spark.range(4), folder, replace=True)
     assert sorted(r[0] for r in spark.read.parquet(folder).collect()) == [0, 1, 2, 3]
 
 
-def test_overwrite_refuses_data_it_did_not_write(spark):
+def test_overwrite_refuses_its_own_partitions(spark):
+    folder = fresh_folder(spark, "t")
+    spark.range(10).withColumn("part", F.col("id") % 3).write.partitionBy("part").parquet(folder)
+    with pytest.raises(ValueError):
+        tables.overwrite_table(spark, spark.read.parquet(folder).filter("id > 3"), folder, replace=True)
+    assert spark.read.parquet(folder).count() == 10
+
+
+def test_replacing_keeps_the_old_version_aside(spark):
+    root = _scratch()
+    folder = os.path.join(root, "t")
+    spark.range(10).write.parquet(folder)
+    tables.overwrite_table(spark, spark.range(3), folder, replace=True)
+    assert spark.read.parquet(folder).count() == 3
+    kept = [x for x in os.listdir(root) if x.startswith("t__before-")]
+    assert [spark.read.parquet(os.path.join(root, x)).count() for x in kept] == [10]
+
+
+def test_overwrite_refuses_existing_data_by_default(spark):
     folder = os.path.join(_scratch(), "t")
     spark.range(10).write.parquet(folder)
     with pytest.raises(ValueError):
