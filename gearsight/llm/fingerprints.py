@@ -28,9 +28,9 @@ _PROBES = (40503, 30011, 50023, 20011, 60013, 10007)
 
 def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
     """A 64-bit hash of each run of ``size`` words; of all words if there are fewer."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     return F.transform(
-        F.filter(F.array(words), lambda w: F.size(w) > 0),
+        F.filter(F.array(F.split(trimmed, r"[\x20\x09-\x0D]+")), lambda w: w != F.array(F.lit(""))),
         lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - (size - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, size))),
     )
 
@@ -43,7 +43,8 @@ def _smallest_per_bin(hashes: Column) -> Column:
     """The smallest hash of each bin that has any, ascending."""
     return F.transform(
         F.array(F.sort_array(hashes)),
-        lambda s: F.filter(s, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(s, i - 1)))),
+        # Top bits that differ from those of the hash before start a new bin.
+        lambda s: F.concat(F.slice(s, 1, 1), F.filter(s, lambda x, i: F.shiftrightunsigned(x.bitwiseXOR(F.get(s, i - 1)), _BIN_SHIFT) != 0)),
     )[0]
 
 
