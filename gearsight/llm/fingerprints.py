@@ -31,7 +31,11 @@ def shingle_hashes(text: Column, size: int = SHINGLE) -> Column:
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     return F.transform(
         F.filter(F.array(F.split(trimmed, r"[\x20\x09-\x0D]+")), lambda w: w != F.array(F.lit(""))),
-        lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - (size - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, size))),
+        lambda w: F.transform(
+            # Reading single words keeps this linear: slice() copies the whole array each time.
+            F.sequence(F.lit(0), F.greatest(F.size(w) - size, F.lit(0))),
+            lambda i: F.xxhash64(*(F.get(w, i + j) for j in range(size))),
+        ),
     )
 
 
@@ -52,8 +56,9 @@ def _all_bins(smallest: Column) -> Column:
     """One value for each bin, borrowed where the bin is empty."""
 
     def fill(values: Column) -> Column:
-        held = F.map_from_arrays(F.transform(values, _bin), values)
-        dense = F.array(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.try_element_at(held, b)))
+        # Passed on as a lambda's argument, the map is built once and not for each bin.
+        held = F.array(F.map_from_arrays(F.transform(values, _bin), values))
+        dense = F.transform(held, lambda m: F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.try_element_at(m, b)))
 
         def value(dense: Column, b: Column) -> Column:
             probes = [F.get(dense, F.pmod(F.shiftright(b * m + m * m, 4), F.lit(BINS)).cast("int")) for m in _PROBES]
