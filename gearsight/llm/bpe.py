@@ -21,16 +21,16 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.llm.common import kept_by_worker
+from gearsight.llm.common import kept_by_worker, map_batches
 
 #: How texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces of text remembered by a Python worker before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 
 #: A text may be cut before white space that follows another character: no match of the pattern spans that point.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -151,6 +151,24 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
+def _id_lists(pairs: BytePairs, texts: pa.Array) -> pa.Array:
+    found = [pairs.encode(x or "") for x in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+
+def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, ids) of every document. Later columns may use the ids repeatedly; texts are encoded once."""
+    content = docs.sparkSession.sparkContext.broadcast(read_bytes(docs.sparkSession, ranks_path))
+
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
+        pairs = kept_by_worker("byte pairs", lambda: BytePairs(content.value))
+        return [batch.column(0), _id_lists(pairs, batch.column(1))]
+
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return map_batches(columns, "doc_id long, ids array<int>", make, keeps="byte pairs")
+
+
 def encoder(spark: SparkSession, ranks_path: str):
     """A function from a text column to a column of its ids (``array<int>``)."""
     content = spark.sparkContext.broadcast(read_bytes(spark, ranks_path))
@@ -158,9 +176,7 @@ def encoder(spark: SparkSession, ranks_path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pairs = kept_by_worker("byte pairs", lambda: BytePairs(content.value))
-        found = [pairs.encode(x) for x in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return _id_lists(pairs, texts)
 
     return lambda column: encode(F.coalesce(column, F.lit("")))
 

@@ -67,8 +67,7 @@ def pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = bpe.encoder(spark, ranks)(F.col("text"))
-    encoded = documents(spark, folder).select("doc_id", ids.alias("ids"))
+    encoded = bpe.encode_documents(documents(spark, folder), ranks)
     return encoded.select("doc_id", *bpe.digests(F.col("ids"), bpe.decoder(spark, ranks)(F.col("ids"))))
 
 
