@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gearsight.schema import CHANNELS, PAYLOAD_SCHEMA
 
@@ -22,10 +23,32 @@ def encode_payload(
     )
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object, False for NULL, malformed or non-object text."""
+def decode_payloads(text: Column | str, fields: list[str] | None = None) -> Column:
+    """The payload as an array of one reading struct, ready to be exploded.
+
+    The text is parsed once, as the only element of a JSON array: then text
+    after the object is an error, and a second object shows in the array's
+    size. ``fields`` limits the parse to the fields that are needed.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    wanted = [f for f in PAYLOAD_SCHEMA.fields if fields is None or f.name in fields]
+    # The time is read as text, since a plain number would pass as seconds since 1970.
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "TIMESTAMP" else f for f in wanted])
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
+
+    def reading(objects: Column) -> Column:
+        first = F.get(objects, F.lit(0))
+        time = first["TIMESTAMP"] if "TIMESTAMP" in schema.names else None
+        values = [
+            F.when(time.rlike("^[0-9]{4}-"), time.try_cast("timestamp")).alias(f.name)
+            if f.name == "TIMESTAMP"
+            else first[f.name].alias(f.name)
+            for f in wanted
+        ]
+        return F.when((F.size(objects) == 1) & first.isNotNull(), F.struct(*values))
+
+    return F.transform(F.array(parsed), reading)
 
 
 def decode_payload(text: Column | str) -> Column:
@@ -36,6 +59,4 @@ def decode_payload(text: Column | str) -> Column:
     gives a NULL struct. Timestamps with ``Z`` or a numeric offset are read as
     that instant, to the microsecond.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(is_json_object(text), parsed)
+    return F.get(decode_payloads(text), F.lit(0))

@@ -9,24 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearsight.functions import before_cutoff, decode_payload
+from gearsight.functions import before_cutoff, decode_payloads
 from gearsight.schema import CHANNELS, GOLD_COLUMNS, READING_COLUMNS, RETENTION_CUTOFF
 
 # Number of shuffle keys readings without an ID are spread over in the label join.
 NULL_ID_SALTS = 1024
 
 
-def _parsed_once(messages: DataFrame, value_col: str, *keep: str) -> DataFrame:
+def _parsed_once(messages: DataFrame, value_col: str, *keep: str, fields: list[str] | None = None) -> DataFrame:
     # Emitting the parsed struct from a one-element explode keeps the optimizer
     # from copying the JSON parse into every predicate placed above it: each
     # payload is parsed exactly once, however many filters follow.
-    return messages.select(*keep, F.explode(F.array(decode_payload(value_col))).alias("payload"))
+    return messages.select(*keep, F.explode(decode_payloads(value_col, fields)).alias("payload"))
 
 
-def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Each payload with its parse flag and decoded fields (value, parsed, ID, channels, TIMESTAMP)."""
-    parsed = _parsed_once(messages.withColumn("value", F.col(value_col)), "value", "value")
+def decode_messages(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each payload with its parse flag and decoded fields (value, parsed, ID, channels, TIMESTAMP).
+
+    Columns named in ``keep`` come first.
+    """
+    parsed = _parsed_once(messages.withColumn("value", F.col(value_col)), "value", *keep, "value")
     return parsed.select(
+        *keep,
         "value",
         F.col("payload").isNotNull().alias("parsed"),
         F.col("payload.ID").alias("ID"),
@@ -40,13 +44,31 @@ def flatten_payload(df: DataFrame, struct_col: str = "payload") -> DataFrame:
     return df.select(f"{struct_col}.*")
 
 
-def parse_messages(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (), fields: list[str] = READING_COLUMNS
+) -> DataFrame:
     """Silver: one typed reading per message (ID, AN3..AN10, TIMESTAMP); bad text gives NULLs.
 
     Columns named in ``keep`` (such as the shard a message came from) come first.
+    ``fields`` names the reading columns to parse, for jobs that need only a few.
+    """
+    parsed = _parsed_once(messages, value_col, *keep, fields=fields)
+    return parsed.select(*keep, *[F.col(f"payload.{c}").alias(c) for c in fields])
+
+
+def incomplete_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each message with ``reason`` and ``bad_fields``, both NULL if it holds a complete reading.
+
+    The reason is 'no_value', 'not_an_object' or 'bad_fields'; for the last one,
+    ``bad_fields`` lists the fields that are missing or mistyped.
     """
-    parsed = _parsed_once(messages, value_col, *keep)
-    return parsed.select(*keep, *[F.col(f"payload.{c}").alias(c) for c in READING_COLUMNS])
+    fields = [*CHANNELS, "ID", "TIMESTAMP"]
+    bad = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in fields])
+    reason = (
+        F.when(F.col("value").isNull(), "no_value").when(~F.col("parsed"), "not_an_object").when(bad != "", "bad_fields")
+    )
+    judged = decode_messages(messages, keep=keep).withColumn("reason", reason)
+    return judged.select(*keep, "value", "reason", F.when(F.col("reason") == "bad_fields", bad).alias("bad_fields"))
 
 
 def label_readings(readings: DataFrame, status: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return parse_messages(messages(spark, folder).select("value"))
 
 
+def reading_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the time of every reading, the other fields left unparsed."""
+    return parse_messages(messages(spark, folder).select("value"), fields=["TIMESTAMP"])
+
+
 def gold(spark: SparkSession, folder: str) -> DataFrame:
     """Readings labelled from the label table, built in batch."""
     return batch_gold(messages(spark, folder).select("value"), status(spark, folder))

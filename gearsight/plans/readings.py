@@ -13,6 +13,7 @@ from gearsight.operators.refine import (
     exclusion_reason,
     filter_by_status,
     flatten_payload,
+    incomplete_messages,
     label_readings,
     parse_messages,
     retain_from,
@@ -28,6 +29,22 @@ def decode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
     return decode_messages(inputs.messages(spark, folder).select("value"))
 
 
+def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages without a complete reading, with the reason; the others go on to a table of their own.
+
+    Both tables are written from one stored judgement, so no message is in both or in neither.
+    """
+    messages = inputs.messages(spark, folder).select("file_name", "key", "value")
+    judged = incomplete_messages(messages, keep=("file_name", "key"))
+    judged = materialize(judged, "judged-messages")
+    complete = judged.filter(F.col("reason").isNull()).select(*messages.columns)
+    complete_path, quarantine_path = fresh_folder(spark, "complete-messages"), fresh_folder(spark, "quarantine")
+    complete.write.parquet(complete_path)
+    judged.filter(F.col("reason").isNotNull()).write.parquet(quarantine_path)
+    register_external_table(spark, fresh_name("complete_messages"), complete_path)
+    return register_external_table(spark, fresh_name("quarantined_messages"), quarantine_path)
+
+
 def flatten_payload_struct(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed payload fields as top-level columns (AN3..AN10, ID, TIMESTAMP); key and value dropped."""
     parsed = inputs.messages(spark, folder).select("value").select(decode_payload("value").alias("payload"))
@@ -42,7 +59,7 @@ def encode_payload_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per UTC year of their timestamp, to size what retention removes."""
-    return profiling.readings_per_year(inputs.silver(spark, folder))
+    return profiling.readings_per_year(inputs.reading_times(spark, folder))
 
 
 def label_from_file_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,11 +169,11 @@ def latest_reading_per_id(spark: SparkSession, folder: str) -> DataFrame:
 
     Producers re-send a reading with the same ID, a later timestamp and
     corrected channels. The latest timestamp wins (undated versions count as
-    oldest); remaining ties go to the larger channel values. The choice is a
-    max over a struct, combined map-side, so an ID sent a million times costs
-    no more than one sent once.
+    oldest); remaining ties go to the larger channel values. Exact repeats of a
+    reading are one version. Both steps combine map-side, so an ID sent a
+    million times costs no more than one sent once.
     """
-    readings = inputs.silver(spark, folder).filter(F.col("ID").isNotNull())
+    readings = inputs.silver(spark, folder).filter(F.col("ID").isNotNull()).distinct()
     latest = readings.groupBy("ID").agg(
         F.max(F.struct("TIMESTAMP", *CHANNELS)).alias("latest"), F.count(F.lit(1)).alias("versions")
     )
@@ -203,7 +220,7 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
     the payloads is the costly step.
     """
     messages = inputs.messages(spark, folder).select("file_name", "value")
-    parsed = parse_messages(messages, keep=("file_name",)).select("file_name", "TIMESTAMP")
+    parsed = parse_messages(messages, keep=("file_name",), fields=["TIMESTAMP"])
     dated = materialize(parsed.filter(F.col("TIMESTAMP").isNotNull()), "dated-readings")
     high_water = arrival.prior_high_water(arrival.shard_latest(dated))
     return arrival.delay_buckets(arrival.reading_delays(dated, high_water))

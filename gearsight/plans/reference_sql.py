@@ -256,7 +256,7 @@ LATEST_READING_PER_ID = (
     + ",\nranked AS (\n  SELECT *, count(*) OVER (PARTITION BY ID) AS versions,\n"
     "    row_number() OVER (PARTITION BY ID ORDER BY TIMESTAMP DESC NULLS LAST, "
     + ", ".join(f"{c} DESC NULLS LAST" for c in _CHANNELS)
-    + ") AS r\n  FROM silver WHERE ID IS NOT NULL\n)\n"
+    + ") AS r\n  FROM (SELECT DISTINCT * FROM silver WHERE ID IS NOT NULL)\n)\n"
     f"SELECT ID, {_CH}, TIMESTAMP, versions FROM ranked WHERE r = 1"
 )
 

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from gearsight.functions import encode_payload, status_from_file_name
-from gearsight.operators.refine import decode_messages, parse_messages
+from gearsight.operators.refine import decode_messages, incomplete_messages, parse_messages
 
 # Invented payloads for the test, covering the malformed shapes producers send.
 MESSAGES = [
@@ -50,6 +50,29 @@ def test_decode_flags_non_objects(spark):
         assert all(r[c] is None for c in ["ID", "AN3", "AN10", "TIMESTAMP"])
 
 
+def test_decode_rejects_mistyped_fields_and_text_around_the_object(spark):
+    # Invented payloads: wrong types in single fields, then texts that are no JSON object.
+    fields = ['{"AN3":"NaN","AN4":2}', '{"TIMESTAMP":1600000000,"AN4":2}', '{"ID":"7","AN4":2}', '{"AN3":[1],"AN4":2}']
+    texts = ["{'AN3':1}", '{"AN3":1} x', '{"AN3":1},{"AN3":2}', "null", ""]
+    rows = spark.createDataFrame([(x,) for x in fields + texts], "value string")
+    out = {r["value"]: r for r in decode_messages(rows).collect()}
+    assert len(out) == len(fields + texts)
+    for text in fields:
+        r = out[text]
+        assert r["parsed"] and r["AN4"] == 2.0 and r["AN3"] is None and r["ID"] is None and r["TIMESTAMP"] is None
+    assert not any(out[text]["parsed"] or out[text]["AN3"] for text in texts)
+
+
+def test_incomplete_messages_name_their_fault(spark):
+    # Invented payloads: complete, two fields missing, truncated, none.
+    whole = "{" + ",".join(f'"AN{i}":1' for i in range(3, 11)) + ',"ID":1,"TIMESTAMP":"2020-02-15T00:20:04Z"}'
+    texts = [whole, whole.replace('"AN4":1,', "").replace('"ID":1', '"ID":"x"'), whole[:-4], None]
+    out = incomplete_messages(spark.createDataFrame([(x,) for x in texts], "value string")).collect()
+    found = {r["value"]: (r["reason"], r["bad_fields"]) for r in out}
+    faults = [(None, None), ("bad_fields", "AN4,ID"), ("not_an_object", None), ("no_value", None)]
+    assert found == dict(zip(texts, faults))
+
+
 def test_ids_stay_exact_above_two_to_the_53(spark):
     ids = [r["ID"] for r in parse_messages(_rows(spark)).collect() if r["ID"] and r["ID"] > 2**53]
     assert ids == [9007199254740993]
