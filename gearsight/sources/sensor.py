@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,73 +9,37 @@ from pyspark.sql import types as T
 from gearsight.schema import CHANNELS, SENSOR_SCHEMA
 from gearsight.session import materialize
 
-# Ship this module's batch functions by value, so Python workers can run
-# them without the package being installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # One task reads each split of a file whole and in order, so lines are
-    # numbered within their split; the counter restarts whenever the split
-    # changes. A gzip file is never split: its one split is the whole file.
-    current, count = None, 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        paths, starts = pdf["_path"], pdf["_start"]
-        changed = (paths.ne(paths.shift()) | starts.ne(starts.shift())).fillna(True).astype(bool)
-        group = changed.cumsum()
-        line_no = pdf.groupby(group, sort=False).cumcount().to_numpy(dtype="int64") + 1
-        if (paths.iloc[0], starts.iloc[0]) == current:
-            line_no[(group == 1).to_numpy()] += count
-        current, count = (paths.iloc[-1], starts.iloc[-1]), int(line_no[-1])
-        pdf.insert(1, "line_no", line_no)
-        yield pdf
-
 
 def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = SENSOR_SCHEMA) -> DataFrame:
     """All lines of the sensor files in a folder, typed by the declared schema.
 
     Output: file_name, line_no (1-based position in its file) and the channels.
     Unparsable numbers and missing fields become NULL; a header line gives all
-    NULLs; no line is dropped. Lines are numbered per file split in one
-    Arrow-batched pass. Gzip files, as sensors deliver them, are never split,
-    so that pass is the answer; other files may be split, and then each
-    split's lines are offset by the line counts of the earlier splits of
-    its file (one row per split, summed per file).
+    NULLs; no line is dropped, blank ones included. A task reads each split of
+    a file whole and in order, so a line's number is its distance from the
+    first line of its split plus the line counts of the file's earlier splits.
     """
-    channels = [f.name for f in schema.fields]
-    raw = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .csv(folder)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            *channels,
-        )
-    )
-    local_schema = T.StructType(
-        [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("_path", T.StringType()),
-            T.StructField("_start", T.LongType()),
-        ]
-        + [T.StructField(c, schema[c].dataType) for c in channels]
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
+        "value",
     )
-    numbered = raw.mapInPandas(_number_lines, local_schema)
-    # Written once: the split counts and the final numbering both read this copy.
-    numbered = materialize(numbered, "sensor-lines")
+    # Written once: the places must be the same when splits are counted and when lines are numbered.
+    lines = materialize(lines, "sensor-lines")
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy("_path", "_start")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("_path", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    splits = (
+        lines.groupBy("_path", "_start")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     )
-    return numbered.join(offsets, ["_path", "_start"]).select(
-        "file_name", (F.col("line_no") + F.col("_offset")).cast("long").alias("line_no"), *channels
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    fields = F.from_csv("value", columns, {"mode": "PERMISSIVE"})
+    return lines.join(splits, ["_path", "_start"]).select(
+        "file_name",
+        (F.col("_place") - F.col("_first") + F.col("_offset") + 1).cast("long").alias("line_no"),
+        F.inline(F.array(fields)),  # one parse for all channels
     )
 
 

@@ -10,8 +10,8 @@ from gearsight.operators.prepare import prepare_messages, reading_ids
 from gearsight.operators.refine import parse_messages
 from gearsight.sources.sensor import preview_lines, read_sensor_file_untyped, read_sensor_files
 
-# Invented sensor lines: a header, a short line, an unparsable number and a repeat.
-D1 = ["AN3,AN4,AN5,AN6,AN7,AN8,AN9,AN10", "1,2,3,4,5,6,7,8", "1,2,3", "0.5,x,0.5,0.5,0.5,0.5,0.5,0.5", "1,2,3,4,5,6,7,8"]
+# Invented sensor lines: a header, a short line, an unparsable number, a repeat and a blank line.
+D1 = ["AN3,AN4,AN5,AN6,AN7,AN8,AN9,AN10", "1,2,3,4,5,6,7,8", "1,2,3", "0.5,x,0.5,0.5,0.5,0.5,0.5,0.5", "1,2,3,4,5,6,7,8", "", "9,9,9,9,9,9,9,9"]
 H1 = [",".join(str(i + j / 4) for j in range(8)) for i in range(300)]
 
 
@@ -26,7 +26,8 @@ def _folder():
 def test_typed_read_numbers_lines_and_keeps_bad_rows(spark):
     rows = read_sensor_files(spark, _folder()).collect()
     by_key = {(r["file_name"], r["line_no"]): r for r in rows}
-    assert len(rows) == 5 + 2 + 300
+    assert len(rows) == 7 + 2 + 300
+    assert by_key[("D1.csv.gz", 6)]["AN3"] is None and by_key[("D1.csv.gz", 7)]["AN3"] == 9.0
     assert all(by_key[("D1.csv.gz", 1)][c] is None for c in ["AN3", "AN10"])
     assert by_key[("D1.csv.gz", 3)]["AN5"] == 3.0 and by_key[("D1.csv.gz", 3)]["AN6"] is None
     assert by_key[("D1.csv.gz", 4)]["AN4"] is None and by_key[("D1.csv.gz", 4)]["AN5"] == 0.5
@@ -48,7 +49,7 @@ def test_ids_unique_and_messages_round_trip(spark):
 
     lines = read_sensor_files(spark, _folder())
     ids = [r["ID"] for r in reading_ids(lines).collect()]
-    assert len(ids) == len(set(ids)) == 307
+    assert len(ids) == len(set(ids)) == 309
     prepared = prepare_messages(lines, datetime(2020, 6, 1, 12, 0, 0, 123456), seed=1)
     rows = prepared.collect()
     assert {r["STATUS"] for r in rows if r["file_name"] == "d2.csv.gz"} == {"healthy"}
