@@ -6,6 +6,9 @@ input folder and seed: a cross-validated fit is ten boosted-tree fits.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from gearsight.operators.evaluation import accuracy, auroc_value, label_of, peak
 from gearsight.operators.refine import complete_channels, eligible_for_training
 from gearsight.operators.sampling import cap_rows, seeded_positions, split_parts
 from gearsight.plans import inputs
-from gearsight.schema import CHANNELS, GOLD_COLUMNS, MODEL_TAG
+from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, HEALTHY, MODEL_TAG
 from gearsight.session import fresh_folder, fresh_name
 from gearsight.sources.tables import sql_over_view
 
@@ -107,22 +110,28 @@ def evaluate_auroc(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(auroc_value(scored),)], "auroc double")
 
 
+def _key(spark: SparkSession, folder: str, seed: int, tag: str) -> tuple:
+    return spark.sparkContext.applicationId, folder.rstrip("/"), seed, tag
+
+
+def train(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, tag: str = MODEL_TAG) -> TrainedRun:
+    """A new training run on this folder's retained gold, which later jobs of the session use."""
+    gold = inputs.retained_gold(spark, folder)
+    run = train_run(spark, gold, fresh_folder(spark, "models"), mp.TrainingParams(seed=seed), tag)
+    _TRAINED[_key(spark, folder, seed, tag)] = run
+    return run
+
+
 def trained(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, tag: str = MODEL_TAG) -> TrainedRun:
-    """The damage model trained on this folder's retained gold, fitted once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), seed, tag)
-    if key not in _TRAINED:
-        models_root = fresh_folder(spark, "models")
-        _TRAINED[key] = train_run(
-            spark, inputs.retained_gold(spark, folder), models_root, mp.TrainingParams(seed=seed), tag
-        )
-    return _TRAINED[key]
+    """The session's latest training run on this folder, or a new one."""
+    return _TRAINED.get(_key(spark, folder, seed, tag)) or train(spark, folder, seed, tag)
 
 
 def train_damage_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, tag: str = MODEL_TAG) -> DataFrame:
     """Train, tune and evaluate the classifier, append the run to the runs table; one row describing the run."""
     from gearsight.plans.scoring import Registry
 
-    run = trained(spark, folder, seed, tag)
+    run = train(spark, folder, seed, tag)
     registry = Registry(spark, inputs.runs(spark, folder), inputs.promotions(spark, folder))
     registry.record(run)
     recorded = registry.runs().filter(F.col("run_id") == F.lit(run.run_id))
@@ -169,6 +178,46 @@ def fit_scoring_unit(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
     return mp.score(run.unit, _test_rows(spark, run)).select("ID", "STATUS", "probability", "prediction")
 
 
+def alarm_threshold_tradeoff(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per alarm threshold in steps of 5 percent: alarms among the held-out rows, damaged ones caught, recall, precision."""
+    run = trained(spark, folder, seed)
+    second = F.col("probability")  # that of the status with label 1
+    damage = second if mp.status_labels(run.unit)[1] == DAMAGED else 1 - second
+    scored = mp.score(run.unit, _test_rows(spark, run)).select(damage.alias("p"), (F.col("STATUS") == DAMAGED).alias("damaged"))
+    counts = [
+        F.struct(
+            F.lit(percent).alias("threshold_pct"),
+            F.count_if(F.col("p") >= percent / 100).alias("alarms"),
+            F.count_if((F.col("p") >= percent / 100) & F.col("damaged")).alias("caught"),
+        )
+        for percent in range(0, 101, 5)
+    ]
+    totals = scored.agg(F.array(*counts).alias("counts"), F.count_if("damaged").alias("all_damaged"))
+    return totals.select("all_damaged", F.inline("counts")).select(
+        "threshold_pct",
+        "alarms",
+        "caught",
+        F.try_divide("caught", "all_damaged").alias("recall"),
+        F.try_divide("caught", "alarms").alias("precision"),
+    )
+
+
+def flag_damaged_turbines(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each turbine judged by the share of its sensor file's readings that the model takes for damaged."""
+    lines = inputs.sensor_lines(spark, folder).select("file_name", *CHANNELS)
+    finite = reduce(and_, [F.abs(F.col(c)) < float("inf") for c in CHANNELS])  # NaN counts as greater
+    scored = mp.score(trained(spark, folder, seed).unit, lines.filter(finite))
+    counts = scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("predicted_status") == DAMAGED).alias("damaged_readings")
+    )
+    share = F.try_divide("damaged_readings", "readings")
+    return (
+        lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0, ["readings", "damaged_readings"])
+        .withColumn("damaged_share", share)
+        .withColumn("verdict", F.when(F.col("damaged_share") > 0.5, DAMAGED).when(F.col("damaged_share") <= 0.5, HEALTHY))
+    )
+
+
 def feature_importance_ranking(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The eight channels ranked by their share of the tuned model's split gain."""
     weights = mp.feature_weights(trained(spark, folder, seed).unit)

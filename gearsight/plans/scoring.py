@@ -106,11 +106,10 @@ def score_gold_stream(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
 def promote_stored_best(registry: Registry, tag: str, name: str) -> DataFrame:
     """Promote the best finished run of a tag among those whose model is stored."""
     spark = registry.spark
-    candidates = selection.finished_runs(registry.runs(), tag).select("run_id", "model_path")
-    # One row per run of the tag: a small, bounded list of artifact locations to check.
-    stored = [r["run_id"] for r in candidates.collect() if r["model_path"] and exists(spark, r["model_path"])]
-    runs = registry.runs().filter(F.col("run_id").isin(stored))
-    best = selection.best_runs(selection.finished_runs(runs, tag)).first()
+    order = F.desc("auroc"), F.desc_nulls_last("start_time"), F.desc("run_id")
+    candidates = selection.finished_runs(registry.runs(), tag).filter(F.col("model_path").isNotNull()).orderBy(*order)
+    best_first = candidates.select("run_id", "model_path").toLocalIterator()
+    best = next((run for run in best_first if exists(spark, run["model_path"])), None)
     if best is not None:
         registry.register(name, best["run_id"], best["model_path"])
     versions = selection.model_versions(registry.promotions().filter(F.col("model") == F.lit(name)))

@@ -64,3 +64,41 @@ def test_scoring_needs_no_status_and_decodes_predictions(spark, folders, run):
         | ~F.col("predicted_status").isin("damaged", "healthy")
     )
     assert bad.count() == 0
+
+
+def test_each_training_is_a_new_run_with_the_same_outcome(spark, folders, run):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        again = modelling.train_damage_classifier(spark, folders["small"]).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert again["run_id"] != run.run_id
+    assert (again["auroc"], again["accuracy"], again["max_depth"]) == (run.auroc, run.accuracy, run.max_depth)
+
+
+def test_alarms_fall_with_the_threshold(spark, folders, run):
+    rows = sorted(modelling.alarm_threshold_tradeoff(spark, folders["small"]).collect())
+    assert [r["threshold_pct"] for r in rows] == list(range(0, 101, 5))
+    assert rows[0]["alarms"] == run.test_rows and rows[0]["recall"] == 1.0
+    for lower, higher in zip(rows, rows[1:]):
+        assert lower["alarms"] >= higher["alarms"] and lower["caught"] >= higher["caught"]
+    half = rows[10]
+    assert half["precision"] == half["caught"] / half["alarms"] > rows[0]["precision"]
+
+
+def test_damaged_turbines_show_more_damaged_readings(spark, folders, run):
+    rows = modelling.flag_damaged_turbines(spark, folders["small"]).collect()
+    assert len(rows) == inputs.sensor_lines(spark, folders["small"]).select("file_name").distinct().count()
+    large = [(r["file_name"][0] in "Dd", r["damaged_share"]) for r in rows if r["readings"] >= 50]
+    assert min(s for damaged, s in large if damaged) > max(s for damaged, s in large if not damaged)
+
+
+def test_the_best_stored_run_is_promoted(spark, folders, run):
+    history = inputs.runs(spark, folders["small"]), inputs.promotions(spark, folders["small"])
+    registry = scoring.Registry(spark, *history)
+    registry.record(run)
+    with pytest.raises(ValueError):
+        registry.record(run)
+    stages = scoring.promote_stored_best(registry, run.model, "turbine_gbt_sl").collect()
+    assert [r["run_id"] for r in stages if r["stage"] == "Production"] == [run.run_id]

@@ -9,6 +9,7 @@ import tempfile
 from collections import Counter
 
 from gearsight.operators.refine import batch_gold
+from gearsight.plans import inputs, storage
 from gearsight.schema import GOLD_COLUMNS
 from gearsight.sources.messages import read_messages
 from gearsight.streaming.feeds import file_batches
@@ -94,3 +95,11 @@ def test_label_snapshot_is_reused_until_the_labels_change(spark):
     changed = bucketed_labels(spark, status_path, layers, buckets=4)
     assert sorted(r["ID"] for r in changed.collect()) == [7, 9, 2**40 + 1, 2**40 + 3]
     assert len(glob.glob(os.path.join(root, "lake", "labels", "*", "*"))) == 2
+
+
+def test_broker_records_become_bronze_rows_once(spark, folders):
+    records = inputs.table(spark, folders["small"], "broker_records").filter("topic = 'turbine'").collect()
+    expected = {(r["partition"], r["offset"]): (r["key"], r["value"]) for r in records}
+    numbers = [(int(k) if k and k.isdigit() else None, v) for k, v in expected.values()]
+    got = [tuple(r) for r in storage.ingest_from_message_broker(spark, folders["small"]).collect()]
+    assert sorted(got, key=str) == sorted(numbers, key=str)
