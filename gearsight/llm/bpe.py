@@ -37,86 +37,72 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 
-class RankQueue:
-    """Positions in buckets by rank; ``pop`` gives the leftmost position of the lowest rank.
-
-    ``groups[g]`` has a bit for each non-empty bucket among 256 neighbouring
-    ranks, and ``top`` has a bit for each group with any bit set.
-    """
-
-    def __init__(self, ranks: int) -> None:
-        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self.groups = [0] * (ranks // 256 + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if bucket:
-            heappush(bucket, position)
-        else:
-            bucket.append(position)
-            self.groups[rank >> 8] |= 1 << (rank & 255)
-            self.top |= 1 << (rank >> 8)
-
-    def pop(self) -> tuple[int, int]:
-        top = self.top
-        group = (top & -top).bit_length() - 1
-        bits = self.groups[group]
-        rank = group << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.groups[group] = bits = bits & (bits - 1)
-            if not bits:
-                self.top = top & (top - 1)
-        return rank, position
-
-
 class BytePairs:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, content: bytes, pattern: str = SPLIT_PATTERN):
         pairs = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(x) for x in range(max(tokens) + 1)], pa.binary())
         self.split = regex.compile(pattern)
-        self.queue = RankQueue(max(self.tokens) + 1)
+        #: The rank queue, empty between pre-tokens: positions waiting at each rank, and for each
+        #: 256 neighbouring ranks a bitmap of those where any wait.
+        self.buckets: list[list[int]] = [[] for _ in self.tokens]
+        self.groups = [0] * (len(self.tokens) // 256 + 1)
         self.known: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""
-        ranks = self.ranks
-        if (whole := ranks.get(piece)) is not None:
+        rank_of = self.ranks.get
+        if (whole := rank_of(piece)) is not None:
             return [whole]
+        buckets, groups, top = self.buckets, self.groups, 0  # top: bitmap of the groups with any bit set
         n = len(piece)
         after = list(range(1, n + 1))  # start of the next part
         before = list(range(-1, n - 1))
-        pair: list[int | None] = [ranks.get(piece[i : i + 2]) for i in range(n - 1)] + [None]
-        queue = self.queue
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
+        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)] + [None]
+        changed = range(n)
+        while True:
+            for i in changed:
+                if (rank := pair[i]) is not None:
+                    if bucket := buckets[rank]:
+                        heappush(bucket, i)
+                    else:
+                        bucket.append(i)
+                        groups[rank >> 8] |= 1 << (rank & 255)
+                        top |= 1 << (rank >> 8)
+            changed = ()
+            if not top:
+                break
+            group = (top & -top).bit_length() - 1
+            bits = groups[group]
+            rank = group << 8 | (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)  # the leftmost
+            if not bucket:
+                groups[group] = bits = bits & (bits - 1)
+                if not bits:
+                    top &= top - 1
             if pair[i] != rank:
                 continue
             gone = after[i]
             end = after[i] = after[gone]
             pair[gone] = None
-            pair[i] = None
             if end < n:
                 before[end] = i
-                if (new := ranks.get(piece[i : after[end]])) is not None:
-                    pair[i] = new
-                    queue.push(new, i)
+                pair[i] = rank_of(piece[i : after[end]])
+            else:
+                pair[i] = None
             if i:
                 left = before[i]
-                pair[left] = new = ranks.get(piece[left:end])
-                if new is not None:
-                    queue.push(new, left)
+                pair[left] = rank_of(piece[left:end])
+                changed = (left, i)
+            else:
+                changed = (i,)
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[piece[i : after[i]]])
+            ids.append(rank_of(piece[i : after[i]]))
             i = after[i]
         return ids
 
@@ -137,9 +123,16 @@ class BytePairs:
         known, learn = self.known, self._learn
         return b"".join([known.get(x) or learn(x) for x in _CHUNK.findall(text)])
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; a null list gives null."""
+        tokens = self.tokens.take(ids.values)
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        # The tokens lie one behind the other, so a text is what lies between the ends of its list.
+        _, ends, content = tokens.buffers()
+        ends = np.frombuffer(ends, "<i4")[np.asarray(ids.offsets)]
+        valid = np.packbits(np.asarray(ids.is_valid()), bitorder="little")
+        return pa.Array.from_buffers(pa.binary(), len(ids), [pa.py_buffer(valid), pa.py_buffer(ends.tobytes()), content])
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -188,7 +181,7 @@ def decoder(spark: SparkSession, ranks_path: str):
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         pairs = kept_by_worker("byte pairs", lambda: BytePairs(content.value))
-        return pa.array([None if x is None else pairs.decode(x) for x in ids.to_pylist()], pa.binary())
+        return pairs.decode(ids)
 
     return decode
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -31,9 +32,10 @@ def test_byte_pairs_equal_the_common_library(spark):
         pairs = bpe.BytePairs(file.read())
     other = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
     for text in texts:
-        ids = np.frombuffer(pairs.encode(text), "<i4").tolist()
-        assert ids == other.encode_ordinary(text)
-        assert pairs.decode(ids) == text.encode()
+        assert np.frombuffer(pairs.encode(text), "<i4").tolist() == other.encode_ordinary(text)
+    lists = pa.array([None] + [other.encode_ordinary(x) for x in texts], pa.list_(pa.int32()))
+    assert pairs.decode(lists).to_pylist() == [None] + [x.encode() for x in texts]
+    assert pairs.decode(lists[3:5]).to_pylist() == [x.encode() for x in texts[2:4]]
     rows = spark.createDataFrame([(None,), ("a b",)], "text string")
     got = rows.select(bpe.encoder(spark, _file("byte_bpe_50k.tiktoken"))(F.col("text")).alias("ids")).collect()
     assert [r["ids"] for r in got] == [[], other.encode_ordinary("a b")]
