@@ -143,3 +143,18 @@ def test_toxicity_finds_changed_insults(spark):
     assert kept.columns == docs.columns
     assert kept.count() == 302
     assert toxicity.keep_clean_documents(docs, known.limit(0)).count() == 402
+
+
+def test_toxicity_counts_forms_that_clean_texts_use_too():
+    """The stem and its endings are invented."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice(["an", "the", "or", "is", "ti", "en", "wa"]) for _ in range(rng.randint(1, 4)))
+    form = lambda: "drovak" + "".join(rng.choice(["an", "or", "is", "en"]) for _ in range(2))
+
+    def text(i: int) -> str:
+        forms = {form() for _ in range(9)} if i % 8 == 0 else {form()} if i % 4 == 1 else ()
+        return " ".join([*(word() for _ in range(60)), *sorted(forms), *(word() for _ in range(60))])
+
+    model = toxicity.train([text(i) for i in range(800)], [int(i % 8 == 0) for i in range(800)])
+    toxic = toxicity.Scorer(model).score([text(i) for i in range(160)]) >= 0.5
+    assert toxic.tolist() == [i % 8 == 0 for i in range(160)]
