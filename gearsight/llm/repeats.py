@@ -18,8 +18,11 @@ Neighbouring strings mostly share theirs and travel as one segment.
 3. The spans found are cut from their documents.
 
 Every batch of documents first settles what it can by itself and passes on each
-anchor and each segment once. So a passage found in a third of all documents
-costs no task more than one entry per batch.
+anchor and each segment once. Segments at the edge of a passage include text
+around it and differ in most documents, so those of an anchor in very many
+documents are taken apart into their strings, which are dealt out by their own
+checksums. So a passage found in a third of all documents costs no task more than
+one entry per batch for each string.
 
 A null text is an empty one. Documents with a null doc_id count as later than all
 others. Where several rows share a doc_id, each loses the spans found in any.
@@ -27,6 +30,7 @@ others. Where several rows share a doc_id, each loses the spans found in any.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +47,10 @@ GRAM = 24
 #: Text that the tasks of step 1 and step 2 are sized for, in bytes.
 ANCHOR_SHARE = 64_000_000
 SEGMENT_SHARE = 4_000_000
+#: Documents that hold an anchor from which its segments are taken apart.
+HOT_DOCUMENTS = 10_000
+#: Batches pass on the counts of anchors that so many of their documents hold.
+_COUNTED = 4
 #: Bytes of text that are hashed at once.
 _CHUNK = 1_000_000
 #: Stands for a null doc_id.
@@ -225,8 +233,25 @@ def _repeated_in(texts: list[bytes], occurrences: np.ndarray) -> tuple[np.ndarra
     return _merged(occurrences[row, 1], start, start + LENGTH)
 
 
-def _found_spans(docs: DataFrame, buckets: int) -> DataFrame:
-    """(doc_id, start, end) of repeated strings in documents given with their shared ``anchors``."""
+def _hot_anchors(shared: DataFrame) -> np.ndarray:
+    """Names of the anchors in more than about ``HOT_DOCUMENTS`` documents."""
+    least = min(_COUNTED, HOT_DOCUMENTS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, counts = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            many = counts >= least
+            yield pa.RecordBatch.from_arrays([pa.array(names[many], pa.int64()), pa.array(counts[many], pa.int64())], names=["name", "documents"])
+
+    counts = shared.select("anchors").mapInArrow(count, "name long, documents long").groupBy("name").agg(F.sum("documents").alias("documents"))
+    return np.array(sorted(r[0] for r in counts.filter(F.col("documents") > HOT_DOCUMENTS).select("name").collect()), dtype=np.int64)
+
+
+def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
+    """(bucket, parts, docs, starts): text that may be repeated, from documents given with their shared ``anchors``.
+
+    Equal strings are in the same bucket. Negative buckets hold spans that a batch has settled, with their ends as parts.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go()
@@ -241,16 +266,29 @@ def _found_spans(docs: DataFrame, buckets: int) -> DataFrame:
             first: dict[bytes, int] = {}
             asked: dict[int, tuple[list, list, list]] = {}
             settled: list[tuple[int, int, int]] = []
-            for o, s, n, name in zip(*(x[chosen].tolist() for x in (owner, start, count, names))):
+
+            def put(part: bytes, doc: int, s: int, bucket: int) -> None:
+                parts, docs, starts = asked.setdefault(bucket, ([], [], []))
+                parts.append(part)
+                docs.append(doc)
+                starts.append(s)
+
+            apart = np.isin(names[chosen], hot).tolist()
+            for o, s, n, name, split in zip(*(x[chosen].tolist() for x in (owner, start, count, names)), apart):
                 end = s + n + LENGTH - 1
                 part, doc = texts[o][s:end], int(ids[o])
                 if first.setdefault(part, doc) < doc:
                     settled.append((doc, s, end))
+                elif not split:
+                    put(part, doc, s, name % buckets)
                 else:
-                    parts, docs, starts = asked.setdefault(name % buckets, ([], [], []))
-                    parts.append(part)
-                    docs.append(doc)
-                    starts.append(s)
+                    for at in range(n):
+                        string = part[at : at + LENGTH]
+                        # A segment of one string has just been entered itself.
+                        if first.setdefault(string, doc) < doc:
+                            settled.append((doc, s + at, s + at + LENGTH))
+                        else:
+                            put(string, doc, s + at, zlib.crc32(string) % buckets)
             rows = [(b, *x) for b, x in asked.items()]
             if settled:
                 doc, s, e = _merged(*np.array(settled, dtype=np.int64).T)
@@ -259,6 +297,12 @@ def _found_spans(docs: DataFrame, buckets: int) -> DataFrame:
             kinds = [pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=["bucket", "parts", "docs", "starts"])
 
+    return docs.mapInArrow(ask, "bucket long, parts array<binary>, docs array<long>, starts array<long>")
+
+
+def _found_spans(dealt: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of the repeated strings in dealt segments."""
+
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         parts, docs, starts = (table.column(c).combine_chunks().flatten() for c in ("parts", "docs", "starts"))
         parts, docs, starts = parts.to_pylist(), docs.to_numpy(), starts.to_numpy()
@@ -270,8 +314,7 @@ def _found_spans(docs: DataFrame, buckets: int) -> DataFrame:
             docs, starts, ends = _repeated_in(list(number), np.stack([which, docs, starts], axis=1))
         return pa.table({"doc_id": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
 
-    asked = docs.mapInArrow(ask, "bucket long, parts array<binary>, docs array<long>, starts array<long>")
-    return asked.groupBy("bucket").applyInArrow(answer, "doc_id long, start long, end long")
+    return dealt.groupBy("bucket").applyInArrow(answer, "doc_id long, start long, end long")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -280,7 +323,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = stored(_shared_anchors(texts, size // ANCHOR_SHARE + 1), "shared-anchors")
     marked = texts.join(shared.withColumnRenamed("doc_id", "marked_id"), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "anchors")
-    spans = _found_spans(marked, size // SEGMENT_SHARE + 1)
+    spans = _found_spans(_dealt_segments(marked, size // SEGMENT_SHARE + 1, _hot_anchors(shared)))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
