@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the length, repetition and boilerplate rules."""
-    return quality.keep_good_documents(docs)
+    """Documents that pass the length, repetition and boilerplate rules, without boilerplate lines and with their new lengths."""
+    return quality.keep_good_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
