@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.llm import archive, bpe, packing, quality, repeats, sharding, simhash, toxicity, words
+from gearsight.llm import archive, bpe, neighbours, packing, quality, repeats, sharding, simhash, toxicity, words
 from gearsight.llm.common import stored
 from gearsight.session import fresh_folder
 
@@ -74,3 +74,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold."""
     return repeats.removal_digests(documents(spark, folder))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of near duplicates of every embedding."""
+    return neighbours.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
