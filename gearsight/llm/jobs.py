@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.llm import alignment, archive, bpe, neighbours, packing, quality, repeats, sharding, simhash, toxicity, words
+from gearsight.llm import alignment, archive, bpe, collocations, neighbours, packing, quality, repeats, sharding, simhash, toxicity, words
 from gearsight.llm.common import stored
 from gearsight.session import fresh_folder
 
@@ -84,3 +84,8 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary align in every document."""
     return alignment.align_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return collocations.best_phrases(documents(spark, folder))
