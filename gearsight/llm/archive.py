@@ -108,13 +108,17 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     )
     head = F.decode("header", "UTF-8")
 
+    def field(name: str, value: str) -> Column:
+        """The value of a header line; the same words inside another line don't count."""
+        return F.regexp_extract("head", f"(?:^|\r\n){name}: {value}\r\n", 1)
+
     def number(name: str) -> Column:
-        return F.expr("try_cast(nullif(regexp_extract(head, '" + name + ": <urn:page:(-?[0-9]+)>', 1), '') as long)")
+        return F.nullif(field(name, "<urn:page:(-?[0-9]+)>"), F.lit("")).try_cast("long")
 
     headers = spark.read.parquet(archive.headers).withColumn("head", head)
     return headers.join(payloads, F.col("digest") == F.col("payload_digest")).select(
         number("WARC-Record-ID").alias("page_id"),
-        F.regexp_extract("head", "WARC-Type: ([a-z]+)", 1).alias("record_type"),
+        field("WARC-Type", "([a-z]+)").alias("record_type"),
         number("WARC-Refers-To").alias("refers_to"),
         "payload_bytes",
         "payload_digest",

@@ -33,14 +33,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearsight.llm.common import let_go, stored
+from gearsight.llm.common import BITMAP_BITS, bitmap, in_bitmap, let_go, stored
 from gearsight.session import fresh_folder
 
 LONGEST = 5
 #: Bytes of text whose words are numbered together.
 CHUNK = 4_000_000
-#: Bits of a filter, a power of two.
-FILTER_BITS = 1 << 26
 
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -90,13 +88,8 @@ def _phrases(codes: np.ndarray, hashes: np.ndarray, start: np.uint64, usable: np
         h = _mixed(h[keep] + hashes[codes[at + size]])
 
 
-def _in(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
-    slot = h & np.uint64(FILTER_BITS - 1)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _filter(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits with one for each (language, phrase), whatever their number."""
+    """A bitmap of ``BITMAP_BITS`` bits with one for each (language, phrase), whatever their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,14 +100,10 @@ def _filter(phrases: DataFrame) -> np.ndarray:
                 for _, h in _phrases(np.arange(len(words)), hashes, start, np.ones(len(words), bool)):
                     if len(h):
                         last = h[0]
-                found.append(int(last) & (FILTER_BITS - 1))
+                found.append(int(last) & (BITMAP_BITS - 1))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["slot"])
 
-    slots = phrases.select("language", "phrase").mapInArrow(run, "slot long")
-    words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words.column("at").to_numpy()] = words.column("bits").to_numpy()
-    return bits.view(np.uint64)
+    return bitmap(phrases.select("language", "phrase").mapInArrow(run, "slot long"))
 
 
 def _same(codes: np.ndarray, order: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -178,7 +167,7 @@ class Corpus:
                     language, words = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
                     codes = np.frombuffer(batch.column(2)[i].as_py(), np.int32)
                     hashes, start = _hashes(language, words)
-                    usable = _in(frequent.value, _mixed(hashes ^ start)) if frequent else np.ones(len(words), bool)
+                    usable = in_bitmap(frequent.value, _mixed(hashes ^ start)) if frequent else np.ones(len(words), bool)
                     usable[:2] = False
                     for size, at, h in choose(_phrases(codes, hashes, start, usable)):
                         names, *numbers = _tally(words, codes, hashes, at, h, size, usable)
@@ -206,7 +195,7 @@ class Corpus:
         def choose(phrases):
             for n, (at, h) in enumerate(phrases, start=1):
                 if n == size - 1:
-                    chosen = at[_in(bits.value, h)]
+                    chosen = at[in_bitmap(bits.value, h)]
                 if n == size:
                     keep = np.isin(at, chosen, assume_unique=True)
                     yield size, at[keep], h[keep]
@@ -220,7 +209,7 @@ class Corpus:
 
         def choose(phrases):
             for size, (at, h) in enumerate(phrases, start=1):
-                keep = _in(bits.value, h)
+                keep = in_bitmap(bits.value, h)
                 if size > 1:
                     yield size, at[keep], h[keep]
 

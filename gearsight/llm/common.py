@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ from gearsight.session import materialize
 #: that a group holding a third of all rows is still numbered by many tasks.
 SALTS = 256
 
+#: Rows that are worked on at once, so that a batch of long texts isn't held in several forms.
+ROWS = 1000
+
+#: Bits of a bitmap, a power of two.
+BITMAP_BITS = 1 << 26
+
 
 def map_batches(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], list], keeps: str | None = None) -> DataFrame:
     """Rows that ``make`` returns (one Arrow array per column of ``schema``) for each batch of ``df``.
@@ -26,7 +34,9 @@ def map_batches(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], lis
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go(keeps)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(make(batch), names=names)
+            for at in range(0, len(batch), ROWS):
+                yield pa.RecordBatch.from_arrays(make(batch.slice(at, ROWS)), names=names)
+        let_go(keeps)
 
     return df.mapInArrow(run, schema)
 
@@ -46,19 +56,20 @@ def numbered(df: DataFrame, group: str, key: str, number: str) -> DataFrame:
     summed up, tell where the numbers of each sub-group start. ``df`` is read
     twice, so it must be a stored table.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(key)), F.lit(SALTS)).cast("int"))
-    earlier = Window.partitionBy(group).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    salt, start, rank = (free_name(df, x) for x in ("_salt", "_start", "_rank"))
+    salted = df.withColumn(salt, F.pmod(F.xxhash64(F.col(key)), F.lit(SALTS)).cast("int"))
+    earlier = Window.partitionBy(group).orderBy(salt).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        salted.groupBy(group, "_salt")
+        salted.groupBy(group, salt)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .select(group, "_salt", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+        .select(group, salt, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias(start))
     )
-    within = Window.partitionBy(group, "_salt").orderBy(key)
+    within = Window.partitionBy(group, salt).orderBy(key)
     return (
-        salted.withColumn("_rank", F.row_number().over(within))
-        .join(starts, [group, "_salt"])
-        .withColumn(number, (F.col("_start") + F.col("_rank") - 1).cast("long"))
-        .drop("_salt", "_start", "_rank")
+        salted.withColumn(rank, F.row_number().over(within))
+        .join(starts, [group, salt])
+        .withColumn(number, (F.col(start) + F.col(rank) - 1).cast("long"))
+        .drop(salt, start, rank)
     )
 
 
@@ -74,9 +85,30 @@ def kept_by_worker(key: str, make: Callable[[], Any]) -> Any:
 
 
 def let_go(but: str | None = None) -> None:
-    """Frees what earlier tasks of this Python worker kept, so that it doesn't add to what comes next."""
+    """Frees what earlier tasks of this Python worker kept, so that it doesn't add to what comes next.
+
+    Memory that is free already goes back to the system, where other workers can use it.
+    """
     if but not in _held:
         _held.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def bitmap(slots: DataFrame) -> np.ndarray:
+    """A bitmap of ``BITMAP_BITS`` bits with the given ones (column ``slot``) set, of the same size whatever their number."""
+    words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(BITMAP_BITS // 64, np.int64)
+    bits[words.column("at").to_numpy()] = words.column("bits").to_numpy()
+    return bits.view(np.uint64)
+
+
+def in_bitmap(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the bit that the low end of each value names is set."""
+    slot = values.astype(np.uint64) & np.uint64(BITMAP_BITS - 1)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def portions(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearsight.llm.common import free_name, let_go, stored
+from gearsight.llm.common import BITMAP_BITS, ROWS, bitmap, free_name, in_bitmap, let_go, stored
 from gearsight.llm.suffixes import common_prefix_reaches, packed_symbols, suffix_array
 
 LENGTH = 50
@@ -234,7 +234,10 @@ def _repeated_in(texts: list[bytes], occurrences: np.ndarray) -> tuple[np.ndarra
 
 
 def _hot_anchors(shared: DataFrame) -> np.ndarray:
-    """Names of the anchors in more than about ``HOT_DOCUMENTS`` documents."""
+    """A bitmap of the anchors in more than about ``HOT_DOCUMENTS`` documents.
+
+    Others that share a bit with one of them are taken apart too, in all documents alike.
+    """
     least = min(_COUNTED, HOT_DOCUMENTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +247,7 @@ def _hot_anchors(shared: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(names[many], pa.int64()), pa.array(counts[many], pa.int64())], names=["name", "documents"])
 
     counts = shared.select("anchors").mapInArrow(count, "name long, documents long").groupBy("name").agg(F.sum("documents").alias("documents"))
-    return np.array(sorted(r[0] for r in counts.filter(F.col("documents") > HOT_DOCUMENTS).select("name").collect()), dtype=np.int64)
+    return bitmap(counts.filter(F.col("documents") > HOT_DOCUMENTS).select((F.col("name") % BITMAP_BITS).alias("slot")))
 
 
 def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
@@ -252,6 +255,7 @@ def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame
 
     Equal strings are in the same bucket. Negative buckets hold spans that a batch has settled, with their ends as parts.
     """
+    sent = docs.sparkSession.sparkContext.broadcast(hot)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go()
@@ -273,7 +277,7 @@ def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame
                 docs.append(doc)
                 starts.append(s)
 
-            apart = np.isin(names[chosen], hot).tolist()
+            apart = in_bitmap(sent.value, names[chosen]).tolist()
             for o, s, n, name, split in zip(*(x[chosen].tolist() for x in (owner, start, count, names)), apart):
                 end = s + n + LENGTH - 1
                 part, doc = texts[o][s:end], int(ids[o])
@@ -341,25 +345,44 @@ def _kept(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
+def _in_portions(make, texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.concat_arrays([make(texts.slice(at, ROWS), spans.slice(at, ROWS)) for at in range(0, max(len(texts), 1), ROWS)])
+
+
 @F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("runs", T.LongType())]))
 def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The bytes left of each text, and how many runs of bytes were removed."""
-    rows = [_kept(t, s) for t, s in zip(_utf8(texts), spans.to_pylist())]
-    return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())], ["kept", "runs"])
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [_kept(t, s) for t, s in zip(_utf8(texts), spans.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())], ["kept", "runs"])
+
+    return _in_portions(cut, texts, spans)
+
+
+@F.arrow_udf(T.StringType())
+def text_left(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without its spans; bytes of characters cut in two are dropped."""
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([_kept(t.encode("utf-8", "surrogatepass"), s)[0].decode("utf-8", "ignore") if t and s else t for t, s in rows], pa.string())
+
+    return _in_portions(cut, texts, spans)
 
 
-def with_kept(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a column (kept, runs): the text without repeated passages, as bytes."""
+def _with_cut(docs: DataFrame, name: str, cut) -> DataFrame:
+    """``docs`` with what ``cut`` makes of the text and its repeated spans in the column ``name``."""
     key, spans = free_name(docs, "repeats_of"), free_name(docs, "repeats")
     found = stored(repeated_spans(docs), "repeated-spans").select(F.col("doc_id").alias(key), F.col("spans").alias(spans))
     joined = docs.join(found, F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST)) == F.col(key), "left")
-    return joined.withColumn(name, cut_spans(F.col("text").cast("string"), F.col(spans))).drop(key, spans)
+    return joined.withColumn(name, cut(F.col("text").cast("string"), F.col(spans))).drop(key, spans)
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, the bytes and runs removed, and a digest of what is left."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return with_kept(docs.select("doc_id", "text"), "cut").select(
+    return _with_cut(docs.select("doc_id", "text"), "cut", cut_spans).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("cut.kept")).alias("n_removed"),
@@ -370,13 +393,4 @@ def removal_digests(docs: DataFrame) -> DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents, with the same columns, without repeated passages; bytes of characters cut in two are dropped."""
-    name = free_name(docs, "cut")
-    cut = with_kept(docs, name)
-    text = F.when(F.col("text").isNotNull(), whole_characters(F.col(name)["kept"]))
-    return cut.withColumn("text", text).select(*docs.columns)
-
-
-@F.arrow_udf(T.StringType())
-def whole_characters(data: pa.Array) -> pa.Array:
-    """UTF-8 text without the bytes of incomplete characters."""
-    return pa.array([x.decode("utf-8", "ignore") for x in data.to_pylist()], pa.string())
+    return _with_cut(docs, "text", text_left).select(*docs.columns)
