@@ -11,6 +11,9 @@ from gearsight.schema import CHANNELS, PAYLOAD_SCHEMA
 # Microsecond ISO-8601 in UTC; the default JSON format would cut to milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Field of the element that follows each payload while it is parsed.
+_END = "_end"
+
 
 def encode_payload(
     channels: list[str] | None = None, id_col: str = "ID", ts_col: str = "TIMESTAMP"
@@ -26,16 +29,19 @@ def encode_payload(
 def decode_payloads(text: Column | str, fields: list[str] | None = None) -> Column:
     """The payload as an array of one reading struct, ready to be exploded.
 
-    The text is parsed once, as the only element of a JSON array: then text
-    after the object is an error, and a second object shows in the array's
-    size. ``fields`` limits the parse to the fields that are needed.
+    The text is parsed once, as the first of two elements of a JSON array. The
+    second holds a hash of the text. If anything follows the object in the text,
+    even a bracket that ends the array early, that element is not where it
+    should be, and the text counts as unparsed. ``fields`` limits the parse to
+    the fields that are needed.
     """
     text = F.col(text) if isinstance(text, str) else text
     wanted = [f for f in PAYLOAD_SCHEMA.fields if fields is None or f.name in fields]
     # The time is read as text, since a plain number would pass as seconds since 1970.
     schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "TIMESTAMP" else f for f in wanted])
+    schema = schema.add(_END, T.LongType())
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}]")), T.ArrayType(schema), strict)
 
     def reading(objects: Column) -> Column:
         first = F.get(objects, F.lit(0))
@@ -46,7 +52,8 @@ def decode_payloads(text: Column | str, fields: list[str] | None = None) -> Colu
             else first[f.name].alias(f.name)
             for f in wanted
         ]
-        return F.when((F.size(objects) == 1) & first.isNotNull(), F.struct(*values))
+        ended = (F.size(objects) == 2) & (F.get(objects, F.lit(1))[_END] == F.xxhash64(text))
+        return F.when(ended & first.isNotNull(), F.struct(*values))
 
     return F.transform(F.array(parsed), reading)
 
