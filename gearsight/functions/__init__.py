@@ -8,7 +8,7 @@ from gearsight.functions.codec import decode_payload, decode_payloads, encode_pa
 from gearsight.functions.labels import file_name_of_path, name_prefix, status_from_file_name
 from gearsight.functions.random import message_key, seeded_hash, unit_interval
 from gearsight.functions.text import fixed_decimals
-from gearsight.functions.time import before_cutoff, utc_year
+from gearsight.functions.time import before_cutoff, utc_date, utc_year
 
 __all__ = [
     "before_cutoff",
@@ -22,5 +22,6 @@ __all__ = [
     "seeded_hash",
     "status_from_file_name",
     "unit_interval",
+    "utc_date",
     "utc_year",
 ]

@@ -32,3 +32,10 @@ def before_cutoff(ts: Column | str, cutoff: str = RETENTION_CUTOFF) -> Column:
 def utc_year(ts: Column | str) -> Column:
     """Calendar year of an instant in UTC, whatever the session time zone."""
     return F.year(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    day = 86_400_000_000
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))

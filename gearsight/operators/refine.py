@@ -143,6 +143,12 @@ def eligible_for_training(gold: DataFrame) -> DataFrame:
     return complete_channels(gold.filter(F.col("STATUS").isNotNull()))
 
 
+def channel_values(readings: DataFrame, *keep: str) -> DataFrame:
+    """One row per reading and channel with a value: the columns ``keep``, then channel and value."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).alias("value")) for c in CHANNELS])
+    return readings.select(*keep, F.inline(pairs)).filter(F.col("value").isNotNull())
+
+
 def exclusion_reason(gold: DataFrame) -> DataFrame:
     """Adds ``reason``: 'no_id', 'no_label', 'missing_channel' or 'eligible', checked in that order."""
     missing = F.lit(False)

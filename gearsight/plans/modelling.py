@@ -22,6 +22,7 @@ from gearsight.operators.sampling import cap_rows, seeded_positions, split_parts
 from gearsight.plans import inputs
 from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, HEALTHY, MODEL_TAG
 from gearsight.session import fresh_folder, fresh_name
+from gearsight.sources.files import file_versions
 from gearsight.sources.tables import sql_over_view
 
 DEFAULT_SEED = 42
@@ -111,7 +112,9 @@ def evaluate_auroc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _key(spark: SparkSession, folder: str, seed: int, tag: str) -> tuple:
-    return spark.sparkContext.applicationId, folder.rstrip("/"), seed, tag
+    """Tells trainings apart; changed tables need a new one."""
+    tables = [v for name in ("turbine_messages", "turbine_status") for v in file_versions(spark, inputs.table_path(folder, name))]
+    return spark.sparkContext.applicationId, folder.rstrip("/"), seed, tag, hash(tuple(tables))
 
 
 def train(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, tag: str = MODEL_TAG) -> TrainedRun:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearsight.functions import before_cutoff, decode_payload, encode_payload, name_prefix, status_from_file_name
-from gearsight.operators import arrival, profiling
+from gearsight.operators import arrival, drift, history, profiling
 from gearsight.operators.prepare import reading_ids, with_message_keys
 from gearsight.operators.refine import (
     decode_messages,
@@ -19,7 +19,7 @@ from gearsight.operators.refine import (
     retain_from,
 )
 from gearsight.plans import inputs
-from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, READING_COLUMNS
+from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, READING_COLUMNS, REGISTERED_NAME
 from gearsight.session import fresh_folder, fresh_name, materialize
 from gearsight.sources.tables import keep_unless, overwrite_table, register_external_table
 
@@ -234,3 +234,17 @@ def channel_correlation_by_status(spark: SparkSession, folder: str) -> DataFrame
     evidence or repeat one signal.
     """
     return profiling.channel_correlations(inputs.retained_gold(spark, folder))
+
+
+def channel_drift_by_month(spark: SparkSession, folder: str, baseline_year: int = 2020) -> DataFrame:
+    """Per later month and channel, how far its readings have drifted from the baseline year's, to know when to retrain."""
+    return drift.month_drift(inputs.silver(spark, folder), baseline_year)
+
+
+def production_model_at_reading(spark: SparkSession, folder: str, name: str = REGISTERED_NAME) -> DataFrame:
+    """Each reading with the model version that was in production when it was taken."""
+    readings = parse_messages(inputs.messages(spark, folder).select("value"), fields=["ID", "TIMESTAMP"])
+    taken = materialize(readings, "reading-times")
+    return history.production_at(taken, inputs.promotions(spark, folder), name).select(
+        "ID", "TIMESTAMP", "seq", "version", "run_id", "model_path", "registered_at"
+    )

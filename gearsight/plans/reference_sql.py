@@ -327,3 +327,44 @@ CHANNEL_CORRELATION_BY_STATUS = (
         for a, b in _PAIRS
     )
 )
+
+_UTC = "TIMESTAMP AT TIME ZONE 'UTC'"
+_LONG = " UNION ALL ".join(f"SELECT {_UTC} AS t, '{c}' AS channel, {c} AS v FROM silver WHERE {c} IS NOT NULL" for c in _CHANNELS)
+
+# Largest difference between a month's and the baseline year's shares of values up to any value of either.
+CHANNEL_DRIFT_BY_MONTH = (
+    SILVER_CTE
+    + f""",
+vals AS (SELECT channel, v, CASE WHEN year(t) > 2020 THEN date_trunc('month', t)::DATE END AS month
+         FROM ({_LONG}) WHERE year(t) >= 2020),
+months AS (SELECT month, channel, count(*) AS n FROM vals WHERE month IS NOT NULL GROUP BY ALL),
+base AS (SELECT channel, count(*) AS n FROM vals WHERE month IS NULL GROUP BY ALL),
+counts AS (SELECT channel, v, month, count(*) AS n FROM vals GROUP BY ALL),
+points AS (SELECT m.month, m.channel, p.v, coalesce(sum(o.n), 0) AS own, coalesce(sum(b.n), 0) AS based
+           FROM months m JOIN (SELECT DISTINCT channel, v FROM vals) p USING (channel)
+           LEFT JOIN counts o ON o.channel = m.channel AND o.month = m.month AND o.v = p.v
+           LEFT JOIN counts b ON b.channel = m.channel AND b.month IS NULL AND b.v = p.v GROUP BY ALL),
+shares AS (SELECT month, channel, sum(own) OVER w AS own, sum(based) OVER w AS based FROM points
+           WINDOW w AS (PARTITION BY month, channel ORDER BY v))
+SELECT s.month, s.channel, any_value(m.n) AS n, max(abs(s.own / m.n - s.based / b.n)) AS drift
+FROM shares s JOIN months m USING (month, channel) LEFT JOIN base b USING (channel) GROUP BY s.month, s.channel"""
+)
+
+DAILY_LEVELS = (
+    SILVER_CTE
+    + f"""
+SELECT t::DATE AS day, channel, count(*) AS n, sqrt(avg(v * v)) AS rms, max(abs(v)) AS peak
+FROM ({_LONG}) WHERE t >= TIMESTAMP '2020-01-01' GROUP BY ALL"""
+)
+
+PRODUCTION_AT_READING = (
+    SILVER_CTE
+    + f""",
+taken AS (SELECT row_number() OVER () AS i, ID, TIMESTAMP FROM silver),
+named AS (SELECT *, row_number() OVER (ORDER BY seq)::INT AS version FROM model_promotions WHERE model = 'turbine_gbt_sl'),
+latest AS (SELECT i, max(p.seq) AS seq FROM taken JOIN named p ON p.registered_at <= {_UTC} GROUP BY i)
+SELECT ID, TIMESTAMP, p.seq, version, run_id, model_path, registered_at
+FROM taken LEFT JOIN latest USING (i) LEFT JOIN named p ON p.seq = latest.seq"""
+)
+
+DISTINCT_MESSAGES = "SELECT DISTINCT key, value FROM turbine_messages"
