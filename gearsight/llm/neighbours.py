@@ -42,6 +42,8 @@ FIRST_BEAM = 12
 RECALL = 0.98
 #: Queries of a block that are audited.
 AUDITED = 1024
+#: Tasks among which the pairs of shards are dealt.
+MOST_TASKS = 20_000
 #: Queries searched together.
 _ROWS = 512
 #: Single precision may be off by less than this.
@@ -338,12 +340,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = SHAR
     sizes = classes.groupBy(F.size("vector").alias("dims")).agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
     dealt = classes.withColumn("dims", F.size("vector")).join(sizes, "dims")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
-    packed = dealt.select("dims", "shard", "node", "weight", "vector").groupBy("dims", "shard")
+    # Small as they are, shards and pairs of shards are much work each, so they aren't merged into few tasks.
+    shards, pairs = sizes.agg(F.sum("shards"), F.sum(F.col("shards").cast("long") * F.col("shards"))).first()
+    packed = dealt.select("dims", "shard", "node", "weight", "vector").repartition(4 * (shards or 1), "dims", "shard").groupBy("dims", "shard")
     schema = "dims int, shard int, nodes binary, weights binary, vectors binary, links array<binary>"
     graphs = stored(packed.applyInArrow(lambda table: _packed(table, least), schema), "vector-graphs").join(sizes, "dims")
     each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     asked = graphs.select("dims", each.alias("shard"), F.col("shard").alias("block"), "nodes", "weights", "vectors", F.array().cast("array<binary>").alias("links"))
     asking = graphs.select("dims", "shard", each.alias("block"), "nodes", "weights", "vectors", "links").unionByName(asked)
+    asking = asking.repartition(min(2 * (pairs or 1), MOST_TASKS), "dims", "shard", "block")
     found = stored(asking.groupBy("dims", "shard", "block").applyInArrow(_searched(least), "a long, b long, links long"), "vector-links")
     counts = found.filter("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
     roots = smallest_reachable(found.filter("links = 0").select("a", "b"))
