@@ -16,6 +16,9 @@ A candidate is dropped if a longer one holds it and is as frequent. Then all its
 occurrences have the same word before or after them, which is noticed when they are
 counted.
 
+Most words and pairs of words are rare. Only hashes of them are shuffled at first,
+and those that may be frequent are counted by name in a second pass.
+
 Which phrases a pass counts is told by bitmaps of fixed size over hashes. They may let
 more phrases in, whose counts are right too, but never keep one out.
 
@@ -146,19 +149,19 @@ class Corpus:
                 for language in sorted(set(languages)):
                     for data in _chunks(batch.column(1).filter(pa.array(languages == language)).to_pylist()):
                         words, codes = numbered_words(data)
-                        columns = [pa.array([language]), pa.array([words], pa.list_(pa.binary())), pa.array([codes.tobytes()])]
-                        yield pa.RecordBatch.from_arrays(columns, names=["language", "words", "codes"])
+                        columns = [pa.array([language]), pa.array([words], pa.list_(pa.binary())), pa.array([codes.tobytes()]), pa.array([np.count_nonzero(codes)])]
+                        yield pa.RecordBatch.from_arrays(columns, names=["language", "words", "codes", "n"])
 
         texts = docs.select(F.coalesce(F.col(language_col).cast("string"), F.lit("und")), F.col(text_col).cast("string"))
         folder = fresh_folder(self.spark, "numbered-words")
         # Few chunks to a row group, since a task holds a whole group in memory.
-        texts.mapInArrow(number, "language string, words array<binary>, codes binary").write.option("parquet.block.size", 16 << 20).parquet(folder)
+        texts.mapInArrow(number, "language string, words array<binary>, codes binary, n long").write.option("parquet.block.size", 16 << 20).parquet(folder)
         self.chunks = self.spark.read.parquet(folder)
         self.frequent = None
 
-    def _pass(self, choose) -> DataFrame:
-        """Exact counts of the phrases that ``choose`` picks in each chunk: (language, phrase, a, inside)."""
-        frequent = self.frequent
+    def _pass(self, choose, make, schema: str) -> DataFrame:
+        """What ``make`` returns for the phrases that ``choose`` picks in each chunk."""
+        frequent, names = self.frequent, [x.split()[0] for x in schema.split(", ")]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             let_go()
@@ -170,22 +173,48 @@ class Corpus:
                     usable = in_bitmap(frequent.value, _mixed(hashes ^ start)) if frequent else np.ones(len(words), bool)
                     usable[:2] = False
                     for size, at, h in choose(_phrases(codes, hashes, start, usable)):
-                        names, *numbers = _tally(words, codes, hashes, at, h, size, usable)
-                        columns = [pa.array([language] * len(names), pa.string()), pa.array(names, pa.binary()).cast(pa.string())]
-                        yield pa.RecordBatch.from_arrays(
-                            columns + [pa.array(x, pa.int64()) for x in numbers], names=["language", "phrase", "n", "before", "after"]
-                        )
+                        yield pa.RecordBatch.from_arrays(make(language, words, codes, hashes, at, h, size, usable), names=names)
+            let_go()
+
+        return self.chunks.select("language", "words", "codes").mapInArrow(run, schema)
+
+    def _counted(self, choose) -> DataFrame:
+        """Exact counts of the frequent phrases among those chosen: (language, phrase, a, inside)."""
+
+        def make(language, words, codes, hashes, at, h, size, usable) -> list[pa.Array]:
+            phrases, *numbers = _tally(words, codes, hashes, at, h, size, usable)
+            columns = [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
+            return columns + [pa.array(x, pa.int64()) for x in numbers]
 
         def all_same(side: str):
             return (F.min(side) == F.max(side)) & (F.min(side) != 0)
 
-        counted = self.chunks.mapInArrow(run, _COUNTED).groupBy("language", "phrase")
-        return counted.agg(F.sum("n").alias("a"), (all_same("before") | all_same("after")).alias("inside"))
+        counted = self._pass(choose, make, _COUNTED).groupBy("language", "phrase")
+        counted = counted.agg(F.sum("n").alias("a"), (all_same("before") | all_same("after")).alias("inside"))
+        return stored(counted.filter(F.col("a") >= self.least).withColumn("size", F.size(F.split("phrase", " "))), "phrase-counts")
+
+    def _maybe_frequent(self, choose):
+        """The choice without phrases that are surely rare, by counts of their hashes."""
+
+        def make(language, words, codes, hashes, at, h, size, usable) -> list[pa.Array]:
+            found, counts = np.unique(h, return_counts=True)
+            return [pa.array(found.view(np.int64)), pa.array(counts, pa.int64())]
+
+        counts = self._pass(choose, make, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
+        slots = counts.filter(F.col("n") >= self.least).select(F.col("h").bitwiseAND(F.lit(BITMAP_BITS - 1)).alias("slot"))
+        bits = self.spark.sparkContext.broadcast(bitmap(slots))
+
+        def choose_again(phrases):
+            for size, at, h in choose(phrases):
+                keep = in_bitmap(bits.value, h)
+                yield size, at[keep], h[keep]
+
+        return choose_again
 
     def words(self) -> DataFrame:
-        """Every word with its count; from then on only frequent ones take part in phrases."""
-        found = stored(self._pass(lambda phrases: ((1, *next(phrases)) for _ in range(1))), "word-counts")
-        self.frequent = self.spark.sparkContext.broadcast(_filter(found.filter(F.col("a") >= self.least)))
+        """The frequent words with their counts; from then on only they take part in phrases."""
+        found = self._counted(self._maybe_frequent(lambda phrases: ((1, *next(phrases)) for _ in range(1))))
+        self.frequent = self.spark.sparkContext.broadcast(_filter(found))
         return found
 
     def extensions(self, beginnings: DataFrame, size: int) -> DataFrame:
@@ -201,7 +230,7 @@ class Corpus:
                     yield size, at[keep], h[keep]
                     return
 
-        return self._kept(choose)
+        return self._counted(self._maybe_frequent(choose) if size == 2 else choose)
 
     def exactly(self, wanted: DataFrame) -> DataFrame:
         """The given phrases, which are known to be frequent, with their counts."""
@@ -213,11 +242,7 @@ class Corpus:
                 if size > 1:
                     yield size, at[keep], h[keep]
 
-        return self._kept(choose)
-
-    def _kept(self, choose) -> DataFrame:
-        found = self._pass(choose).filter(F.col("a") >= self.least)
-        return stored(found.withColumn("size", F.size(F.split("phrase", " "))), "phrase-counts")
+        return self._counted(choose)
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -257,9 +282,8 @@ def best_phrases(docs: DataFrame, top: int = 2000, least: int = 100, text_col: s
     ``first`` is the number of words per language from which the search starts.
     """
     corpus = Corpus(docs, text_col, language_col, least)
-    every = corpus.words()
-    totals = stored(every.groupBy("language").agg(F.sum("a").alias("n")), "language-sizes")
-    words = every.filter(F.col("a") >= least).join(totals, "language").select("language", "phrase", "a", F.expr("1000 * n div a").alias("bound"))
+    totals = stored(corpus.chunks.groupBy("language").agg(F.sum("n").alias("n")), "language-sizes")
+    words = corpus.words().join(totals, "language").select("language", "phrase", "a", F.expr("1000 * n div a").alias("bound"))
     words = stored(words, "frequent-words")
     best_first = Window.partitionBy("language").orderBy(F.desc("bound"))
     bounds = words.groupBy("language", "bound").agg(F.count(F.lit(1)).alias("words")).withColumn("place", F.sum("words").over(best_first))
