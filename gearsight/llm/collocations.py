@@ -41,7 +41,7 @@ from gearsight.session import fresh_folder
 
 LONGEST = 5
 #: Bytes of text whose words are numbered together.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -56,12 +56,26 @@ def numbered_words(data: bytes) -> tuple[list[bytes], np.ndarray]:
     return list(numbers), codes[codes != 1]
 
 
-def _chunks(texts: list[str | None]) -> Iterator[bytes]:
+def _kind(words: list[bytes]) -> type:
+    """The smallest type that holds the numbers of so many words."""
+    return np.uint16 if len(words) <= 1 << 16 else np.int32
+
+
+def _chunks(texts: pa.Array) -> Iterator[bytes]:
     """The texts with one byte for every piece end, in parts of about ``CHUNK`` bytes that cut no piece."""
-    data = b"\n".join([(x or "").encode("utf-8", "surrogatepass") for x in texts]).translate(_TABLE)
+    data, size = [], 0
+    for i in range(len(texts)):
+        data.append((texts[i].as_py() or "").encode("utf-8", "surrogatepass").translate(_TABLE))
+        size += len(data[-1]) + 1
+        if size > CHUNK or i == len(texts) - 1:
+            yield from _cut(b"\n".join(data))
+            data, size = [], 0
+
+
+def _cut(data: bytes) -> Iterator[bytes]:
     at = 0
     while at < len(data):
-        to = len(data) if len(data) - at <= CHUNK else data.rfind(b"\n", at, at + CHUNK)
+        to = len(data) if len(data) - at <= 2 * CHUNK else data.rfind(b"\n", at, at + CHUNK)
         if to < at:
             to = data.find(b"\n", at + CHUNK)
         to = len(data) if to < 0 else to
@@ -147,10 +161,12 @@ class Corpus:
             for batch in batches:
                 languages = np.array(batch.column(0).to_pylist(), dtype=object)
                 for language in sorted(set(languages)):
-                    for data in _chunks(batch.column(1).filter(pa.array(languages == language)).to_pylist()):
+                    for data in _chunks(batch.column(1).filter(pa.array(languages == language))):
                         words, codes = numbered_words(data)
-                        columns = [pa.array([language]), pa.array([words], pa.list_(pa.binary())), pa.array([codes.tobytes()]), pa.array([np.count_nonzero(codes)])]
+                        columns = [pa.array([language]), pa.array([words], pa.list_(pa.binary())), pa.array([codes.astype(_kind(words)).tobytes()]), pa.array([np.count_nonzero(codes)])]
                         yield pa.RecordBatch.from_arrays(columns, names=["language", "words", "codes", "n"])
+                        del words, codes, columns
+            let_go()
 
         texts = docs.select(F.coalesce(F.col(language_col).cast("string"), F.lit("und")), F.col(text_col).cast("string"))
         folder = fresh_folder(self.spark, "numbered-words")
@@ -158,6 +174,7 @@ class Corpus:
         texts.mapInArrow(number, "language string, words array<binary>, codes binary, n long").write.option("parquet.block.size", 16 << 20).parquet(folder)
         self.chunks = self.spark.read.parquet(folder)
         self.frequent = None
+        self.sent: list = []  # filters of the current pass
 
     def _pass(self, choose, make, schema: str) -> DataFrame:
         """What ``make`` returns for the phrases that ``choose`` picks in each chunk."""
@@ -168,7 +185,7 @@ class Corpus:
             for batch in batches:
                 for i in range(len(batch)):
                     language, words = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                    codes = np.frombuffer(batch.column(2)[i].as_py(), np.int32)
+                    codes = np.frombuffer(batch.column(2)[i].as_py(), _kind(words)).astype(np.int32)
                     hashes, start = _hashes(language, words)
                     usable = in_bitmap(frequent.value, _mixed(hashes ^ start)) if frequent else np.ones(len(words), bool)
                     usable[:2] = False
@@ -191,7 +208,14 @@ class Corpus:
 
         counted = self._pass(choose, make, _COUNTED).groupBy("language", "phrase")
         counted = counted.agg(F.sum("n").alias("a"), (all_same("before") | all_same("after")).alias("inside"))
-        return stored(counted.filter(F.col("a") >= self.least).withColumn("size", F.size(F.split("phrase", " "))), "phrase-counts")
+        found = stored(counted.filter(F.col("a") >= self.least).withColumn("size", F.size(F.split("phrase", " "))), "phrase-counts")
+        while self.sent:
+            self.sent.pop().destroy()
+        return found
+
+    def _send(self, bits: np.ndarray):
+        self.sent.append(self.spark.sparkContext.broadcast(bits))
+        return self.sent[-1]
 
     def _maybe_frequent(self, choose):
         """The choice without phrases that are surely rare, by counts of their hashes."""
@@ -202,7 +226,7 @@ class Corpus:
 
         counts = self._pass(choose, make, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
         slots = counts.filter(F.col("n") >= self.least).select(F.col("h").bitwiseAND(F.lit(BITMAP_BITS - 1)).alias("slot"))
-        bits = self.spark.sparkContext.broadcast(bitmap(slots))
+        bits = self._send(bitmap(slots))
 
         def choose_again(phrases):
             for size, at, h in choose(phrases):
@@ -219,7 +243,7 @@ class Corpus:
 
     def extensions(self, beginnings: DataFrame, size: int) -> DataFrame:
         """The frequent phrases of ``size`` words that extend beginnings one word shorter."""
-        bits = self.spark.sparkContext.broadcast(_filter(beginnings))
+        bits = self._send(_filter(beginnings))
 
         def choose(phrases):
             for n, (at, h) in enumerate(phrases, start=1):
@@ -234,7 +258,7 @@ class Corpus:
 
     def exactly(self, wanted: DataFrame) -> DataFrame:
         """The given phrases, which are known to be frequent, with their counts."""
-        bits = self.spark.sparkContext.broadcast(_filter(wanted))
+        bits = self._send(_filter(wanted))
 
         def choose(phrases):
             for size, (at, h) in enumerate(phrases, start=1):
