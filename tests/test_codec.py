@@ -107,3 +107,10 @@ def test_utc_instant_ignores_session_zone(spark):
 
     micros = spark.range(1).select(F.unix_micros(utc_instant("2020-01-01 00:00:00"))).first()[0]
     assert micros == int(datetime(2020, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
+
+
+def test_text_after_the_object_is_never_parsed(spark):
+    # Made-up payloads that close the surrounding array themselves.
+    texts = ['{"ID":5}]', '{"ID":5}] x', '{"ID":5},{"_end":1}] x', '{"ID":5} {"ID":6}', '{"ID":5},{"ID":6}', '{"ID":5} ']
+    rows = {r["value"]: r["parsed"] for r in decode_messages(spark.createDataFrame([(t,) for t in texts], "value string")).collect()}
+    assert rows == {t: t == '{"ID":5} ' for t in texts}
