@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gearsight.operators.ordered import BLOCK_COL, in_blocks
 from gearsight.schema import DAMAGED
 
 
@@ -32,20 +32,27 @@ def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "la
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).cast("double").alias("accuracy"))
 
 
-def auroc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
-    """Exact area under the ROC curve: ties count one half, no binning.
+def auroc(scored: DataFrame, score: str = "score", label: str = "label", blocks: int | None = None) -> DataFrame:
+    """One row: the exact area under the ROC curve. Ties count one half; NULL when either class is empty.
 
-    Uses Spark's distributed evaluator with binning switched off; it sorts
-    the scores across the cluster and only per-partition totals reach the
-    driver. Returns None when either class is empty.
+    Equal scores are counted once, which is the only pass over the rows. The
+    distinct scores are put into ordered blocks. A positive beats the negatives
+    below it, which are those of earlier blocks and those before it in its own.
     """
-    counts = scored.agg(
-        F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) == 1.0, 0).otherwise(1)).alias("neg"),
-    ).first()
-    if not counts or not counts["pos"] or not counts["neg"]:
-        return None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
+    positive = F.col(label) == 1.0
+    counts = scored.groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.count_if(positive).alias("pos"), F.count_if(~F.coalesce(positive, F.lit(False))).alias("neg")
     )
-    return float(evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label))))
+    placed = in_blocks(counts, "score", blocks)
+    below = Window.partitionBy(BLOCK_COL).orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beaten = F.col("pos") * (F.sum("neg").over(below) - F.col("neg") / 2)  # a double, as counts of pairs may pass 64 bits
+    sums = placed.withColumn("won", beaten).groupBy(BLOCK_COL).agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "won")])
+    earlier = Window.orderBy(BLOCK_COL).rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    sums = sums.withColumn("neg_before", F.coalesce(F.sum("neg").over(earlier), F.lit(0)).cast("double"))
+    won = F.sum(F.col("won") + F.col("pos") * F.col("neg_before"))
+    return sums.agg(F.try_divide(won, F.sum("pos").cast("double") * F.sum("neg")).alias("auroc"))
+
+
+def auroc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
+    """The value of ``auroc``."""
+    return auroc(scored, score, label).first()["auroc"]

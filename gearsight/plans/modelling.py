@@ -11,12 +11,12 @@ from operator import and_
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearsight.modeling import pipeline as mp
 from gearsight.modeling.training import TrainedRun, load_unit, train_run
-from gearsight.operators.evaluation import accuracy, auroc_value, label_of, peak_amplitude, threshold_prediction
+from gearsight.operators.evaluation import accuracy, auroc, label_of, peak_amplitude, threshold_prediction
 from gearsight.operators.refine import complete_channels, eligible_for_training
 from gearsight.operators.sampling import cap_rows, seeded_positions, split_parts
 from gearsight.plans import inputs
@@ -68,8 +68,8 @@ def index_status_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Status labels numbered from most to least frequent, ties alphabetical."""
     labelled = inputs.retained_gold(spark, folder).filter(F.col("STATUS").isNotNull())
     counts = labelled.groupBy("STATUS").agg(F.count(F.lit(1)).alias("n"))
-    indexer = StringIndexer(inputCol="STATUS", outputCol="label", stringOrderType="frequencyDesc").fit(labelled)
-    return indexer.transform(counts).select("STATUS", "n", "label")
+    most_first = Window.orderBy(F.desc("n"), "STATUS")  # over one row per status
+    return counts.withColumn("label", (F.row_number().over(most_first) - 1).cast("double"))
 
 
 def decode_predicted_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def evaluate_auroc(spark: SparkSession, folder: str) -> DataFrame:
     scored = labelled.select(peak_amplitude().alias("score"), label_of("STATUS").alias("label")).filter(
         F.col("score").isNotNull()
     )
-    return spark.createDataFrame([(auroc_value(scored),)], "auroc double")
+    return auroc(scored)
 
 
 def _key(spark: SparkSession, folder: str, seed: int, tag: str) -> tuple:

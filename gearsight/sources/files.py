@@ -28,6 +28,12 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def data_size(spark: SparkSession, folder: str) -> int:
+    """Bytes of everything below a folder."""
+    fs, hpath = _fs(spark, folder)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists; False also for locations no file system can resolve."""
     try:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearsight.schema import CHANNELS, SENSOR_SCHEMA
-from gearsight.session import materialize
 
 
 def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = SENSOR_SCHEMA) -> DataFrame:
@@ -18,6 +17,7 @@ def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = S
     NULLs; no line is dropped, blank ones included. A task reads each split of
     a file whole and in order, so a line's number is its distance from the
     first line of its split plus the line counts of the file's earlier splits.
+    A first pass counts the lines of each split, a second one numbers them.
     """
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -26,8 +26,6 @@ def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = S
         F.monotonically_increasing_id().alias("_place"),
         "value",
     )
-    # Written once: the places must be the same when splits are counted and when lines are numbered.
-    lines = materialize(lines, "sensor-lines")
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         lines.groupBy("_path", "_start")
@@ -36,7 +34,8 @@ def read_sensor_files(spark: SparkSession, folder: str, schema: T.StructType = S
     )
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
     fields = F.from_csv("value", columns, {"mode": "PERMISSIVE"})
-    return lines.join(splits, ["_path", "_start"]).select(
+    # One row per split, which planning the scan lists anyway.
+    return lines.join(F.broadcast(splits), ["_path", "_start"]).select(
         "file_name",
         (F.col("_place") - F.col("_first") + F.col("_offset") + 1).cast("long").alias("line_no"),
         F.inline(F.array(fields)),  # one parse for all channels
@@ -51,10 +50,5 @@ def read_sensor_file_untyped(spark: SparkSession, path: str) -> DataFrame:
 
 def preview_lines(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     """The first n lines of a text file, as stored, with their 1-based position."""
-    # Ordering by the scan position before the limit keeps the first lines,
-    # taking at most n rows from each split.
-    head = spark.read.text(path).withColumn("_order", F.monotonically_increasing_id()).orderBy("_order").limit(int(n))
-    return head.select(
-        F.row_number().over(Window.orderBy("_order")).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    head = spark.read.text(path).head(int(n))  # reads on only until it has n lines
+    return spark.createDataFrame([(i, row["value"]) for i, row in enumerate(head, start=1)], "line_no int, line string")

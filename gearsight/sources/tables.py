@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.sources.files import lies_below, same_location, write_in_place
+from gearsight.sources.files import data_size, lies_below, same_location, write_in_place
 
 
 def read_table_by_path(spark: SparkSession, path: str) -> DataFrame:
@@ -89,17 +89,20 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite a table made of many small files into few larger ones, keeping every row.
 
-    The rows are dealt round-robin into ceil(rows / rows_per_file) tasks, so
-    files are even whatever the keys. The source folder is left unchanged;
-    when ``name`` is given the catalog entry moves to the new folder.
+    Each task reads as many files as hold about ``rows_per_file`` rows, judged by
+    their size, and writes them as one, so no row is shuffled. The source folder
+    is left unchanged; when ``name`` is given the catalog entry moves to the new folder.
     """
     if same_location(spark, source, target):
         raise ValueError("compaction must write to a new folder")
-    df = spark.read.parquet(source)
-    rows = df.count()
-    files = max(1, math.ceil(rows / int(rows_per_file)))
+    rows = spark.read.parquet(source).count()  # from the files' footers
+    share = min(1.0, int(rows_per_file) / max(rows, 1))
+    packing = spark.newSession()  # its settings touch no other job
+    packing.conf.set("spark.sql.files.maxPartitionBytes", str(max(1, math.ceil(data_size(spark, source) * share))))
+    packing.conf.set("spark.sql.files.openCostInBytes", "0")
+    packing.conf.set("spark.sql.files.minPartitionNum", "1")
     (
-        df.repartition(files)
+        packing.read.parquet(source)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", int(rows_per_file))
         .parquet(target)

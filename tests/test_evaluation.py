@@ -25,6 +25,7 @@ def test_auroc_is_exact_with_ties(spark):
 def test_auroc_of_one_class_is_none(spark):
     df = spark.createDataFrame([(0.5, 1.0), (0.7, 1.0)], "score double, label double")
     assert auroc_value(df) is None
+    assert auroc_value(df.limit(0)) is None
 
 
 def test_accuracy(spark):

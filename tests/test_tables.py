@@ -65,6 +65,11 @@ def test_overwrite_refuses_existing_data_by_default(spark):
     assert spark.read.parquet(fresh).count() == 4
 
 
+def _empty(spark, root):
+    spark.range(0).write.parquet(os.path.join(root, "empty"))
+    return os.path.join(root, "empty")
+
+
 def test_compaction_keeps_every_row_in_few_files(spark):
     root = _scratch()
     source = os.path.join(root, "small")
@@ -72,7 +77,11 @@ def test_compaction_keeps_every_row_in_few_files(spark):
     rows.repartition(40).write.parquet(source)
     out = tables.compact_table(spark, source, os.path.join(root, "big"), rows_per_file=300, name="compacted_t")
     assert Counter(map(tuple, out.collect())) == Counter(map(tuple, rows.collect()))
-    assert len(_files(os.path.join(root, "big"))) <= 4 + 8
+    assert len(_files(os.path.join(root, "big"))) <= 4 + 4
+    assert max(pq.ParquetFile(p).metadata.num_rows for p in _files(os.path.join(root, "big"))) <= 300
+    one = os.path.join(root, "one")
+    assert tables.compact_table(spark, source, one).count() == 1000 and len(_files(one)) == 1
+    assert tables.compact_table(spark, _empty(spark, root), os.path.join(root, "none")).count() == 0
     assert spark.table("compacted_t").count() == 1000
     with pytest.raises(ValueError):
         tables.compact_table(spark, source, source)
