@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearsight.modeling import pipeline as mp
+from gearsight.modeling.explain import damage_probability, explain_alarms
 from gearsight.modeling.training import TrainedRun, load_unit, train_run
 from gearsight.operators.evaluation import accuracy, auroc, label_of, peak_amplitude, threshold_prediction
 from gearsight.operators.refine import complete_channels, eligible_for_training
 from gearsight.operators.sampling import cap_rows, seeded_positions, split_parts
 from gearsight.plans import inputs
 from gearsight.schema import CHANNELS, DAMAGED, GOLD_COLUMNS, HEALTHY, MODEL_TAG
-from gearsight.session import fresh_folder, fresh_name
+from gearsight.session import fresh_folder, fresh_name, materialize
 from gearsight.sources.files import file_versions
 from gearsight.sources.tables import sql_over_view
 
@@ -184,9 +185,7 @@ def fit_scoring_unit(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 def alarm_threshold_tradeoff(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per alarm threshold in steps of 5 percent: alarms among the held-out rows, damaged ones caught, recall, precision."""
     run = trained(spark, folder, seed)
-    second = F.col("probability")  # that of the status with label 1
-    damage = second if mp.status_labels(run.unit)[1] == DAMAGED else 1 - second
-    scored = mp.score(run.unit, _test_rows(spark, run)).select(damage.alias("p"), (F.col("STATUS") == DAMAGED).alias("damaged"))
+    scored = mp.score(run.unit, _test_rows(spark, run)).select(damage_probability(run.unit).alias("p"), (F.col("STATUS") == DAMAGED).alias("damaged"))
     counts = [
         F.struct(
             F.lit(percent).alias("threshold_pct"),
@@ -205,6 +204,15 @@ def alarm_threshold_tradeoff(spark: SparkSession, folder: str, seed: int = DEFAU
     )
 
 
+def explain_damage_alarms(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each reading judged as damaged, with every channel's part in that, so that crews know where to look."""
+    run = trained(spark, folder, seed)
+    healthy = spark.read.parquet(run.modelling_path).filter((F.col("part") == "train") & (F.col("STATUS") == HEALTHY))
+    baseline = list(healthy.agg(*[F.avg(c) for c in CHANNELS]).first())
+    readings = complete_channels(inputs.retained_gold(spark, folder)).select("ID", *CHANNELS)
+    return explain_alarms(run.unit, materialize(readings, "complete-readings"), baseline)
+
+
 def flag_damaged_turbines(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each turbine judged by the share of its sensor file's readings that the model takes for damaged."""
     lines = inputs.sensor_lines(spark, folder).select("file_name", *CHANNELS)

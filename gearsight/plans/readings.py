@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearsight.functions import before_cutoff, decode_payload, encode_payload, name_prefix, status_from_file_name
-from gearsight.operators import arrival, drift, history, profiling
+from gearsight.operators import arrival, drift, history, profiling, spectrum, unusual
 from gearsight.operators.prepare import reading_ids, with_message_keys
 from gearsight.operators.refine import (
+    complete_channels,
     decode_messages,
     exclusion_reason,
     filter_by_status,
@@ -248,3 +249,14 @@ def production_model_at_reading(spark: SparkSession, folder: str, name: str = RE
     return history.production_at(taken, inputs.promotions(spark, folder), name).select(
         "ID", "TIMESTAMP", "seq", "version", "run_id", "model_path", "registered_at"
     )
+
+
+def find_unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings unlike those of healthy turbines as a whole, found without any example of damage."""
+    gold = complete_channels(inputs.retained_gold(spark, folder)).select("ID", "STATUS", *CHANNELS)
+    return unusual.unusual_readings(materialize(gold, "complete-readings")).select("ID", "STATUS", "distance", "unusual")
+
+
+def vibration_spectrum(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
+    """Each turbine's vibration power per frequency, where worn gears and bearings show as peaks."""
+    return spectrum.vibration_spectrum(inputs.sensor_lines(spark, folder), width)
