@@ -12,7 +12,8 @@ texts use now and then, only tell by their number. One machine is trained for
 each of the two kinds, against the words of clean documents. Telling words are
 also learned with a character inserted. The most common ones become the
 landmarks of a Nystroem approximation of the kernel, in which a linear machine is
-trained. As the kernel is a dot product of subsequence counts, the machine folds
+trained. Training examples are words, not sentences, as labels are known for whole
+documents only; phrases of harmless words are therefore not found. As the kernel is a dot product of subsequence counts, the machine folds
 into one weight per subsequence, so scoring costs the same for any number of
 landmarks.
 
