@@ -17,7 +17,9 @@ occurrences have the same word before or after them, which is noticed when they
 counted.
 
 Most words and pairs of words are rare. Only hashes of them are shuffled at first,
-and those that may be frequent are counted by name in a second pass.
+and those that may be frequent are counted by name in a second pass. A rare word can't
+be part of a frequent phrase, so texts are stored without rare words, each gap marked
+like the end of a piece.
 
 Which phrases a pass counts is told by bitmaps of fixed size over hashes. They may let
 more phrases in, whose counts are right too, but never keep one out.
@@ -28,7 +30,9 @@ empty result.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -49,16 +53,25 @@ _SHIFT = np.uint64(29)
 
 
 def numbered_words(data: bytes) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words of a text and the number of each word in order; number 0 ends a piece."""
-    numbers: dict[bytes, int] = {b"\n": 0, b"": 1}
+    """The distinct words of a text and the number of each word in order; number 0 ends a piece, number 1 stands for no word."""
+    numbers: dict[bytes, int] = defaultdict(count(2).__next__, {b"\n": 0, b"": 1})
     parts = data.replace(b"\n", b" \n ").split(b" ")
-    codes = np.fromiter((numbers.setdefault(x, len(numbers)) for x in parts), np.int32, len(parts))
+    codes = np.fromiter(map(numbers.__getitem__, parts), np.int32, len(parts))
     return list(numbers), codes[codes != 1]
 
 
-def _kind(words: list[bytes]) -> type:
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """Language, distinct words and numbered words of each chunk of the batches' texts."""
+    for batch in batches:
+        languages = np.array(batch.column(0).to_pylist(), dtype=object)
+        for language in sorted(set(languages)):
+            for data in _chunks(batch.column(1).filter(pa.array(languages == language))):
+                yield language, *numbered_words(data)
+
+
+def _kind(words: int) -> type:
     """The smallest type that holds the numbers of so many words."""
-    return np.uint16 if len(words) <= 1 << 16 else np.int32
+    return np.uint16 if words < 1 << 16 else np.int32
 
 
 def _chunks(texts: pa.Array) -> Iterator[bytes]:
@@ -88,19 +101,23 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ h >> _SHIFT
 
 
-def _hashes(language: str, words: list[bytes]) -> tuple[np.ndarray, np.uint64]:
-    """Hashes of words, and one of the language that phrases start from."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), np.uint64(xxhash.xxh3_64_intdigest(language))
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
 
+def _start(language: str) -> np.uint64:
+    """What the hashes of a language's phrases start from."""
+    return np.uint64(xxhash.xxh3_64_intdigest(language))
 
-def _phrases(codes: np.ndarray, hashes: np.ndarray, start: np.uint64, usable: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 1, 2, ... words: where phrases of usable words begin, and their hashes."""
-    at = np.nonzero(usable[codes])[0]
+
+def _phrases(codes: np.ndarray, hashes: np.ndarray, start: np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: where phrases begin, and their hashes. No phrase goes beyond a 0."""
+    at = np.nonzero(codes)[0]
     h = _mixed(hashes[codes[at]] ^ start)
+    ended = np.append(codes, 0)
     for size in range(1, LONGEST + 1):
         yield at, h
-        keep = at + size < len(codes)
-        keep[keep] = usable[codes[at[keep] + size]]
+        keep = ended[at + size] > 0
         at = at[keep]
         h = _mixed(h[keep] + hashes[codes[at + size]])
 
@@ -108,16 +125,17 @@ def _phrases(codes: np.ndarray, hashes: np.ndarray, start: np.uint64, usable: np
 def _filter(phrases: DataFrame) -> np.ndarray:
     """A bitmap of ``BITMAP_BITS`` bits with one for each (language, phrase), whatever their number."""
 
+    def slot(language: str, phrase: str) -> int:
+        h = xxhash.xxh3_64_intdigest(language)
+        for i, word in enumerate(phrase.encode("utf-8", "surrogatepass").split(b" ")):
+            h = h + xxhash.xxh3_64_intdigest(word) if i else h ^ xxhash.xxh3_64_intdigest(word)
+            h = h * int(_ODD) & (1 << 64) - 1
+            h ^= h >> int(_SHIFT)
+        return h & (BITMAP_BITS - 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for language, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = phrase.encode("utf-8", "surrogatepass").split(b" ")
-                hashes, start = _hashes(language, words)
-                for _, h in _phrases(np.arange(len(words)), hashes, start, np.ones(len(words), bool)):
-                    if len(h):
-                        last = h[0]
-                found.append(int(last) & (BITMAP_BITS - 1))
+            found = list(map(slot, batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["slot"])
 
     return bitmap(phrases.select("language", "phrase").mapInArrow(run, "slot long"))
@@ -130,7 +148,7 @@ def _same(codes: np.ndarray, order: np.ndarray, starts: np.ndarray, hashes: np.n
     return np.where((low == high) & (low > 0), hashes[low], np.uint64(0)).view(np.int64)
 
 
-def _tally(words: list[bytes], codes: np.ndarray, hashes: np.ndarray, at: np.ndarray, h: np.ndarray, size: int, usable: np.ndarray) -> tuple:
+def _tally(words: list[bytes], codes: np.ndarray, hashes: np.ndarray, at: np.ndarray, h: np.ndarray, size: int) -> tuple:
     """Phrase, count and common neighbours of the phrases of ``size`` words that begin at ``at``."""
     if not len(at):
         return [], [], [], []
@@ -141,8 +159,7 @@ def _tally(words: list[bytes], codes: np.ndarray, hashes: np.ndarray, at: np.nda
         spelled = codes[at[order][:, None] + np.arange(size)]
     starts = np.nonzero(np.append(True, (spelled[1:] != spelled[:-1]).any(axis=1)))[0]
     counts = np.diff(np.append(starts, len(at)))
-    beside = np.where(usable[codes], codes, 0)
-    before, after = np.where(at > 0, beside[at - 1], 0), np.append(beside, 0)[at + size]
+    before, after = np.where(at > 0, codes[at - 1], 0), np.append(codes, 0)[at + size]
     names = [b" ".join([words[c] for c in row]) for row in spelled[starts].tolist()]
     return names, counts, _same(before, order, starts, hashes), _same(after, order, starts, hashes)
 
@@ -151,82 +168,98 @@ _COUNTED = "language string, phrase string, n long, before long, after long"
 
 
 class Corpus:
-    """The numbered words of all texts, stored once, and passes over them."""
+    """The numbered words of all texts, stored once without rare words, and passes over them."""
 
     def __init__(self, docs: DataFrame, text_col: str, language_col: str, least: int):
         self.spark, self.least = docs.sparkSession, least
+        self.sent: list = []  # filters of the current pass
 
-        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             let_go()
-            for batch in batches:
-                languages = np.array(batch.column(0).to_pylist(), dtype=object)
-                for language in sorted(set(languages)):
-                    for data in _chunks(batch.column(1).filter(pa.array(languages == language))):
-                        words, codes = numbered_words(data)
-                        columns = [pa.array([language]), pa.array([words], pa.list_(pa.binary())), pa.array([codes.astype(_kind(words)).tobytes()]), pa.array([np.count_nonzero(codes)])]
-                        yield pa.RecordBatch.from_arrays(columns, names=["language", "words", "codes", "n"])
-                        del words, codes, columns
+            for language, words, codes in _numbered(batches):
+                h = _mixed(_hashes(words) ^ _start(language)).view(np.int64)
+                counts = np.bincount(codes, minlength=len(words))
+                yield pa.RecordBatch.from_arrays([pa.array(h[2:]), pa.array(counts[2:])], names=["h", "n"])
             let_go()
 
         texts = docs.select(F.coalesce(F.col(language_col).cast("string"), F.lit("und")), F.col(text_col).cast("string"))
+        frequent = self._frequent(texts.mapInArrow(tally, "h long, n long"))
+
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            let_go()
+            for language, words, codes in _numbered(batches):
+                hashes, n = _hashes(words), np.count_nonzero(codes)
+                keep = in_bitmap(frequent.value, _mixed(hashes ^ _start(language)))
+                keep[:2] = False
+                codes = np.where(keep, np.cumsum(keep), 0)[codes]
+                codes = codes[(codes > 0) | np.append(True, codes[:-1] > 0)[: len(codes)]].astype(_kind(np.count_nonzero(keep)))
+                columns = [[language], [b" ".join(compress(words, keep))], [hashes[keep].tobytes()], [codes.tobytes()], [n]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["language", "words", "hashes", "codes", "n"])
+            let_go()
+
         folder = fresh_folder(self.spark, "numbered-words")
         # Few chunks to a row group, since a task holds a whole group in memory.
-        texts.mapInArrow(number, "language string, words array<binary>, codes binary, n long").write.option("parquet.block.size", 16 << 20).parquet(folder)
+        numbered = texts.mapInArrow(number, "language string, words binary, hashes binary, codes binary, n long")
+        numbered.write.option("parquet.block.size", 16 << 20).parquet(folder)
         self.chunks = self.spark.read.parquet(folder)
-        self.frequent = None
-        self.sent: list = []  # filters of the current pass
+        self._forget()
 
-    def _pass(self, choose, make, schema: str) -> DataFrame:
-        """What ``make`` returns for the phrases that ``choose`` picks in each chunk."""
-        frequent, names = self.frequent, [x.split()[0] for x in schema.split(", ")]
+    def _pass(self, choose, make, schema: str, spelled: bool) -> DataFrame:
+        """What ``make`` returns for the phrases that ``choose`` picks in each chunk; only ``spelled`` ones need the words."""
+        names = [x.split()[0] for x in schema.split(", ")]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             let_go()
             for batch in batches:
                 for i in range(len(batch)):
-                    language, words = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                    codes = np.frombuffer(batch.column(2)[i].as_py(), _kind(words)).astype(np.int32)
-                    hashes, start = _hashes(language, words)
-                    usable = in_bitmap(frequent.value, _mixed(hashes ^ start)) if frequent else np.ones(len(words), bool)
-                    usable[:2] = False
-                    for size, at, h in choose(_phrases(codes, hashes, start, usable)):
-                        yield pa.RecordBatch.from_arrays(make(language, words, codes, hashes, at, h, size, usable), names=names)
+                    language, hashes, codes, *words = (column[i].as_py() for column in batch.columns)
+                    hashes = np.frombuffer(b"\0" * 8 + hashes, np.uint64)
+                    codes = np.frombuffer(codes, _kind(len(hashes) - 1)).astype(np.int32)
+                    words = [b"", *words[0].split(b" ")] if words else []
+                    for size, at, h in choose(_phrases(codes, hashes, _start(language))):
+                        yield pa.RecordBatch.from_arrays(make(language, words, codes, hashes, at, h, size), names=names)
             let_go()
 
-        return self.chunks.select("language", "words", "codes").mapInArrow(run, schema)
+        return self.chunks.select("language", "hashes", "codes", *["words"] * spelled).mapInArrow(run, schema)
 
     def _counted(self, choose) -> DataFrame:
         """Exact counts of the frequent phrases among those chosen: (language, phrase, a, inside)."""
 
-        def make(language, words, codes, hashes, at, h, size, usable) -> list[pa.Array]:
-            phrases, *numbers = _tally(words, codes, hashes, at, h, size, usable)
+        def make(language, words, codes, hashes, at, h, size) -> list[pa.Array]:
+            phrases, *numbers = _tally(words, codes, hashes, at, h, size)
             columns = [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
             return columns + [pa.array(x, pa.int64()) for x in numbers]
 
         def all_same(side: str):
             return (F.min(side) == F.max(side)) & (F.min(side) != 0)
 
-        counted = self._pass(choose, make, _COUNTED).groupBy("language", "phrase")
+        counted = self._pass(choose, make, _COUNTED, spelled=True).groupBy("language", "phrase")
         counted = counted.agg(F.sum("n").alias("a"), (all_same("before") | all_same("after")).alias("inside"))
         found = stored(counted.filter(F.col("a") >= self.least).withColumn("size", F.size(F.split("phrase", " "))), "phrase-counts")
+        self._forget()
+        return found
+
+    def _forget(self) -> None:
         while self.sent:
             self.sent.pop().destroy()
-        return found
 
     def _send(self, bits: np.ndarray):
         self.sent.append(self.spark.sparkContext.broadcast(bits))
         return self.sent[-1]
 
+    def _frequent(self, counts: DataFrame):
+        """A bitmap of the hashes ``h`` whose counts ``n`` add up to enough."""
+        counts = counts.groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= self.least)
+        return self._send(bitmap(counts.select(F.col("h").bitwiseAND(F.lit(BITMAP_BITS - 1)).alias("slot"))))
+
     def _maybe_frequent(self, choose):
         """The choice without phrases that are surely rare, by counts of their hashes."""
 
-        def make(language, words, codes, hashes, at, h, size, usable) -> list[pa.Array]:
+        def make(language, words, codes, hashes, at, h, size) -> list[pa.Array]:
             found, counts = np.unique(h, return_counts=True)
             return [pa.array(found.view(np.int64)), pa.array(counts, pa.int64())]
 
-        counts = self._pass(choose, make, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-        slots = counts.filter(F.col("n") >= self.least).select(F.col("h").bitwiseAND(F.lit(BITMAP_BITS - 1)).alias("slot"))
-        bits = self._send(bitmap(slots))
+        bits = self._frequent(self._pass(choose, make, "h long, n long", spelled=False))
 
         def choose_again(phrases):
             for size, at, h in choose(phrases):
@@ -236,10 +269,8 @@ class Corpus:
         return choose_again
 
     def words(self) -> DataFrame:
-        """The frequent words with their counts; from then on only they take part in phrases."""
-        found = self._counted(self._maybe_frequent(lambda phrases: ((1, *next(phrases)) for _ in range(1))))
-        self.frequent = self.spark.sparkContext.broadcast(_filter(found))
-        return found
+        """The frequent words with their counts."""
+        return self._counted(lambda phrases: [(1, *next(phrases))])
 
     def extensions(self, beginnings: DataFrame, size: int) -> DataFrame:
         """The frequent phrases of ``size`` words that extend beginnings one word shorter."""
