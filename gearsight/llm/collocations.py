@@ -16,7 +16,7 @@ A candidate is dropped if a longer one holds it and is as frequent. Then all its
 occurrences have the same word before or after them, which is noticed when they are
 counted.
 
-Most words and pairs of words are rare. Only hashes of them are shuffled at first,
+Most words and most phrases of two or three words are rare. Only hashes of them are shuffled at first,
 and those that may be frequent are counted by name in a second pass. A rare word can't
 be part of a frequent phrase, so texts are stored without rare words, each gap marked
 like the end of a piece.
@@ -285,7 +285,7 @@ class Corpus:
                     yield size, at[keep], h[keep]
                     return
 
-        return self._counted(self._maybe_frequent(choose) if size == 2 else choose)
+        return self._counted(self._maybe_frequent(choose) if size <= 3 else choose)
 
     def exactly(self, wanted: DataFrame) -> DataFrame:
         """The given phrases, which are known to be frequent, with their counts."""
