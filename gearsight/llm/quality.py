@@ -7,7 +7,8 @@ which too little is left is rejected.
 
 Copies and near copies of a document count once, so that copying a good document
 does not turn its lines into boilerplate; removing copies is another step's task.
-Documents count as copies if the smallest of their line hashes is the same.
+Documents count as copies if both the smallest and the largest of their line hashes are
+the same; a single line that many documents share doesn't make them copies.
 
 Nulls and edge cases: a null text has no words and fails the length rule; a
 null host is a host of its own; rows that share a doc_id (nulls included) are
@@ -87,6 +88,12 @@ def _line_name(line: bytes) -> tuple[int, int]:
     return xxhash.xxh3_64_intdigest(b" ".join(parts)) - (1 << 63), len(parts)
 
 
+def _copy_mark(names: Counter) -> int:
+    """The same number for texts whose smallest and largest line hashes are the same."""
+    ends = f"{min(names)} {max(names)}" if names else ""
+    return xxhash.xxh3_64_intdigest(ends) - (1 << 63)
+
+
 def _measure(batch: pa.RecordBatch) -> list[pa.Array]:
     rows = []
     for text in batch.column(1).to_pylist():
@@ -105,7 +112,7 @@ def _measure(batch: pa.RecordBatch) -> list[pa.Array]:
                 sum(data.count(c) for c in SYMBOLS),
                 len(lines) - len(set(lines)),
                 repeated_words(words),
-                min(norm, default=0),
+                _copy_mark(norm),
                 list(norm),
                 list(norm.values()),
             )
@@ -166,11 +173,11 @@ def _judged(docs: DataFrame, limits: Limits, id_col: str = "doc_id", text_col: s
 
 def _common_lines(measured: DataFrame, limits: Limits) -> DataFrame:
     """(host, line) of the lines that too many distinct documents of their host hold."""
-    distinct = measured.groupBy("host", "copy_mark").agg(F.min("lines").alias("lines"))
+    # Near copies differ in some lines, so the lines of all documents count, each once per group of copies.
+    held = measured.select("host", "copy_mark", F.explode("lines").alias("line")).distinct()
     sizes = measured.groupBy("host").agg(F.count_distinct("copy_mark").alias("documents")).withColumnRenamed("host", "sized_host")
     counts = (
-        distinct.select("host", F.explode("lines").alias("line"))
-        .groupBy("host", "line")
+        held.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("holders"))
         .filter(F.col("holders") > 1)
     )

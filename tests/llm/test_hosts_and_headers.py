@@ -29,3 +29,22 @@ def test_header_names_inside_an_address_mean_nothing(spark):
     made = archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive")
     rows = {r["page_id"]: (r["record_type"], r["refers_to"]) for r in archive.read_archive(spark, made).collect()}
     assert rows == {1: ("response", None), 2: ("revisit", 1), 3: ("response", None)}
+
+
+def test_a_menu_counts_whatever_its_hash(spark):
+    rng = random.Random(2)
+    line = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(12))
+    # Made-up pages that share a menu. Of 20,000 menus, the one with the smallest hash comes before all other lines.
+    menu = min((f"Home News {i}" for i in range(20_000)), key=lambda x: quality._line_name(x.encode())[0])
+    rows = [(i, "\n".join([menu, line(), line()]), "host") for i in range(40)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r["words_left"] for r in judged] == [24] * 40
+    assert all(r["kept"] for r in judged)
+
+
+def test_lines_that_only_some_near_copies_hold_count(spark):
+    # Made-up rows: two copies of one document, of which only the second holds line 5, as do all other documents.
+    held = [(1, [1, 3]), (1, [1, 5])] + [(mark, [5, 10 * mark]) for mark in range(2, 9)]
+    measured = spark.createDataFrame([("host", *x) for x in held], "host string, copy_mark long, lines array<long>")
+    limits = quality.Limits(line_share=0.0, line_spread=2.7)  # more than 7.6 of 8 documents
+    assert [tuple(r) for r in quality._common_lines(measured, limits).collect()] == [("host", 5)]
