@@ -12,8 +12,9 @@ from gearsight.operators.refine import batch_gold
 from gearsight.plans import inputs, storage
 from gearsight.schema import GOLD_COLUMNS
 from gearsight.sources.messages import read_messages
+from gearsight.streaming import layers as streams
 from gearsight.streaming.feeds import file_batches
-from gearsight.streaming.layers import Layers, apply_retention, bucketed_labels, catch_up
+from gearsight.streaming.layers import Layers, apply_retention, bucketed_labels, catch_up, run_bronze
 
 
 def _payload(i: int, ts: str | None) -> str:
@@ -32,6 +33,20 @@ def _write_shard(folder: str, name: str, lines: list[tuple]) -> None:
             fh.write(f"{k},{v}\n")
 
 
+def tasks_of_stream(spark, monkeypatch, module) -> list[int]:
+    """A list that gets the task count of every stage of the streams that a module runs from now on."""
+    tasks, drain = [], module.drain
+
+    def counted(query):
+        drain(query)
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+        tasks.extend(tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds)
+
+    monkeypatch.setattr(module, "drain", counted)
+    return tasks
+
+
 def _setup(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = os.path.join(root, "raw")
@@ -103,3 +118,27 @@ def test_broker_records_become_bronze_rows_once(spark, folders):
     numbers = [(int(k) if k and k.isdigit() else None, v) for k, v in expected.values()]
     got = [tuple(r) for r in storage.ingest_from_message_broker(spark, folders["small"]).collect()]
     assert sorted(got, key=str) == sorted(numbers, key=str)
+
+
+def test_few_tasks_list_the_files_of_a_batch(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/raw")
+    for i in range(50):
+        _write_shard(f"{root}/raw", f"part-{i:05}.csv", [(i, _payload(i, None))])
+    tasks = tasks_of_stream(spark, monkeypatch, streams)
+    layers = Layers.fresh(f"{root}/lake")
+    run_bronze(spark, f"{root}/raw", layers, max_files=100)
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(layers.data("bronze")).count() == 50
+
+
+def test_each_bucket_of_the_label_snapshot_is_one_file(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    status = spark.range(400).selectExpr("id AS ID", "'healthy' AS STATUS")
+    status.repartition(5).write.parquet(f"{root}/status")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")  # a task per file
+    try:
+        labels = bucketed_labels(spark, f"{root}/status", Layers.fresh(f"{root}/lake"), buckets=4)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(labels.inputFiles()) == 4 and labels.count() == 400
