@@ -36,7 +36,8 @@ def add_summaries(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{sink}/batch_id={batch_id}"
         if not exists(batch.sparkSession, f"{target}/_SUCCESS"):  # a replayed batch is already there
-            month_summaries(batch).coalesce(1).write.mode("append").parquet(target)
+            # A shuffle, as coalesce would leave merging all sketches to one task.
+            month_summaries(batch).repartition(1).write.mode("append").parquet(target)
 
     readings = parse_messages(message_stream(spark, folder, max_files), fields=[*CHANNELS, "TIMESTAMP"])
     drain(readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -7,8 +7,9 @@ import os
 import random
 import tempfile
 
+from gearsight.streaming import ranges
 from gearsight.streaming.ranges import add_summaries, channel_ranges
-from tests.test_streaming import _write_shard
+from tests.test_streaming import _write_shard, tasks_of_stream
 
 
 def test_ranges_after_updates_with_late_readings(spark):
@@ -34,3 +35,17 @@ def test_ranges_after_updates_with_late_readings(spark):
             assert row[column] in known
             assert sum(v < row[column] for v in known) <= (rank + 0.01) * len(known)
             assert sum(v <= row[column] for v in known) >= (rank - 0.01) * len(known)
+
+
+def test_many_tasks_merge_the_sketches_of_a_batch(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/raw")
+    # Made-up readings.
+    _write_shard(f"{root}/raw", "part-0.csv", [(1, json.dumps({"AN3": 1.0, "TIMESTAMP": "2020-03-01T00:00:00Z"}))])
+    tasks = tasks_of_stream(spark, monkeypatch, ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else few readings need one task only
+    try:
+        add_summaries(spark, f"{root}/raw", f"{root}/sink", f"{root}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
