@@ -7,6 +7,9 @@ steps, however long the pre-token is. Entries whose pair has
 changed meanwhile are skipped when they come up. A pre-token of n bytes thus
 takes O(n log n) steps, where rescanning the list after each merge takes O(n^2).
 
+Most pre-tokens are short words. Those not met before are merged side by side: the
+same steps on arrays with a column per pre-token, one merge in each at a time.
+
 The ids equal those of the tiktoken library for the same ranks and pattern.
 Null texts count as empty; an empty text has no ids. A rank file must hold all
 256 single bytes.
@@ -24,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearsight.llm.common import kept_by_worker, map_batches
+from gearsight.llm.common import kept_by_worker, map_batches, portions
 
 #: How texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,6 +35,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces of text remembered by a Python worker before it starts afresh.
 REMEMBERED = 600_000
 
+#: Longest pre-token in bytes that is merged side by side with others, and how many of them at once.
+SHORT, TOGETHER = 32, 8192
+
+#: More than any merge rank and position.
+_NEVER = np.iinfo(np.int64).max
+
 #: A text may be cut before white space that follows another character: no match of the pattern spans that point.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
@@ -51,6 +60,16 @@ class BytePairs:
         self.buckets: list[list[int]] = [[] for _ in self.tokens]
         self.groups = [0] * (len(self.tokens) // 256 + 1)
         self.known: dict[str, bytes] = {}
+        #: Each two tokens that make a third, as one number in ascending order, and the third one.
+        self.none = len(self.tokens)  # stands where there is no token
+        made = [
+            (left * (self.none + 1) + right, rank)
+            for token, rank in self.ranks.items()
+            for i in range(1, len(token))
+            if (left := self.ranks.get(token[:i])) is not None and (right := self.ranks.get(token[i:])) is not None
+        ]
+        self.pairs, self.made = np.array(sorted(made) + [(_NEVER, 0)], np.int64).T.copy()
+        self.single = np.array([self.ranks[bytes([x])] for x in range(256)], np.int64)
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""
@@ -106,22 +125,74 @@ class BytePairs:
             i = after[i]
         return ids
 
-    def _learn(self, chunk: str) -> bytes:
-        """Remember a chunk and the pre-tokens in it."""
-        known, parts = self.known, self.split.findall(chunk)
-        for part in parts:
-            if part not in known:
-                known[part] = np.array(self.merge(part.encode("utf-8")), dtype="<i4").tobytes()
-        if len(parts) > 1:
-            known[chunk] = b"".join([known[x] for x in parts])
-        return known[chunk]
+    def _ranks_at(self, left: np.ndarray, right: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+        """Merge rank of each two tokens with their position below it, or ``_NEVER``."""
+        wanted = left * (self.none + 1) + right
+        found = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[found] == wanted, self.made[found] * 256 + at, _NEVER)
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pre-tokens of at most ``SHORT`` bytes, as little-endian 32-bit numbers."""
+        sizes = np.array([len(x) for x in pieces])
+        width, count = int(sizes.max()), len(pieces)
+        # Row i holds the part that starts at byte i. There is nothing in the last two rows: the end and what is left of the start.
+        token = np.full((width + 2, count), self.none, np.int64)
+        content = np.frombuffer(b"".join([x.ljust(width, b"\0") for x in pieces]), np.uint8).reshape(count, width).T
+        token[:width] = np.where(np.arange(width)[:, None] < sizes, self.single[content], self.none)
+        after = np.repeat(np.arange(1, width + 3)[:, None], count, 1)
+        before = after - 2
+        before[0] = width + 1
+        rank = np.full((width + 2, count), _NEVER)
+        rank[:width] = self._ranks_at(token[:width], token[1 : width + 1], np.arange(width)[:, None])
+        while True:
+            lowest = rank.min(axis=0)  # the leftmost of equal ones
+            piece = np.flatnonzero(lowest != _NEVER)
+            if not len(piece):
+                break
+            merged, i = np.divmod(lowest[piece], 256)
+            gone = after[i, piece]
+            end, left = after[gone, piece], before[i, piece]
+            token[i, piece], token[gone, piece], rank[gone, piece] = merged, self.none, _NEVER
+            after[i, piece], before[end, piece] = end, i
+            rank[i, piece] = self._ranks_at(merged, token[end, piece], i)
+            rank[left, piece] = self._ranks_at(token[left, piece], merged, left)
+        held = token.T != self.none
+        ids, ends = token.T[held].astype("<i4").tobytes(), np.cumsum(4 * held.sum(axis=1)).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember chunks and the pre-tokens in them."""
+        known, split = self.known, self.split.findall
+        parts = {chunk: split(chunk) for chunk in chunks}
+        short = []
+        for part in {x for some in parts.values() for x in some if x not in known}:
+            piece = part.encode("utf-8")
+            if piece in self.ranks or len(piece) > SHORT:
+                known[part] = np.array(self.merge(piece), dtype="<i4").tobytes()
+            else:
+                short.append((len(piece), piece, part))
+        short.sort()
+        for at in range(0, len(short), TOGETHER):
+            _, pieces, names = zip(*short[at : at + TOGETHER])
+            known.update(zip(names, self.merge_short(pieces)))
+        for chunk, some in parts.items():
+            if len(some) > 1:
+                known[chunk] = b"".join([known[x] for x in some])
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        known, found = self.known, []
+        for some in portions(texts):
+            if len(known) > REMEMBERED:
+                known.clear()
+            chunks = [_CHUNK.findall(x) for x in some]
+            self._learn({x for those in chunks for x in those if x not in known})
+            found += [b"".join([known[x] for x in those]) for those in chunks]
+        return found
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, learn = self.known, self._learn
-        return b"".join([known.get(x) or learn(x) for x in _CHUNK.findall(text)])
+        """Ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for; a null list gives null."""
@@ -145,7 +216,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def _id_lists(pairs: BytePairs, texts: pa.Array) -> pa.Array:
-    found = [pairs.encode(x or "") for x in texts.to_pylist()]
+    found = pairs.encode_all([x or "" for x in texts.to_pylist()])
     ends = np.cumsum([0, *map(len, found)]) // 4
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 

@@ -41,6 +41,18 @@ def test_byte_pairs_equal_the_common_library(spark):
     assert [r["ids"] for r in got] == [[], other.encode_ordinary("a b")]
 
 
+def test_short_new_words_are_merged_together():
+    with open(_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        pairs = bpe.BytePairs(file.read())
+    rng = random.Random(2)
+    words = sorted({"".join(rng.choices("aeinrstéß漢", k=rng.randint(1, 40))) for _ in range(20_000)})
+    alone = [np.array(pairs.merge(x.encode()), "<i4").tobytes() for x in words]
+    merge, seen = pairs.merge, []
+    pairs.merge = lambda piece: seen.append(piece) or merge(piece)
+    assert pairs.encode_all(words) == alone
+    assert all(x in pairs.ranks or len(x) > bpe.SHORT for x in seen)
+
+
 def test_word_ids_equal_those_of_whole_texts():
     with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
         tokens = WordTokens(file.read())
