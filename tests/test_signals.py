@@ -106,6 +106,14 @@ def test_contributions_are_means_over_all_orders(spark):
     assert [r["ID"] for r in alarms] == [7, 7]  # repeats stay
 
 
+def test_explaining_needs_no_row_for_each_set_of_channels(spark, capsys):
+    gold = spark.createDataFrame(_gold(300, 4), GOLD)
+    unit = mp.fit_scoring_unit(gold.selectExpr("*", "int(ID % 2) AS fold"), mp.TrainingParams(max_iter=2, depths=(2, 3), folds=2))
+    contributions(unit, gold.select("ID", *CHANNELS), [0.0] * 8).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "Generate" not in plan and "Exchange" not in plan
+
+
 def test_backtest_knows_only_earlier_quarters(spark):
     # Invented quarters: the second has one status only, and the last contradicts all others.
     first, third = _gold(300, 5, "2020-02-01"), _gold(200, 6, "2020-09-30")
