@@ -29,13 +29,10 @@ def damage_probability(unit: PipelineModel) -> Column:
 
 
 def _weights() -> np.ndarray:
-    """What the probability for each set of channels adds to each channel's Shapley value."""
+    """How much it counts what a channel changes when it joins each set of the others."""
     n = len(CHANNELS)
-    members = np.indices((2,) * n).reshape(n, -1)
-    joined = [0.0] + [factorial(s - 1) * factorial(n - s) / factorial(n) for s in range(1, n + 1)]
-    missing = [-factorial(s) * factorial(n - s - 1) / factorial(n) for s in range(n)] + [0.0]
-    size = members.sum(axis=0)
-    return np.where(members == 1, np.array(joined)[size], np.array(missing)[size])
+    size = np.indices((2,) * (n - 1)).sum(axis=0).ravel()
+    return np.array([factorial(s) * factorial(n - s - 1) / factorial(n) for s in range(n)])[size]
 
 
 def _tree(node) -> tuple | float:
@@ -79,10 +76,12 @@ def _explainer(unit: PipelineModel, baseline: list[float], spark):
             margins = np.zeros((len(own), *[2] * len(base)))
             for weight, tree in trees:
                 margins += weight * _answers(tree, own, base)
-            p = 1 - 1 / (1 + np.exp(2 * margins.reshape(len(own), -1)))  # as the model takes it from its trees
+            p = 1 - 1 / (1 + np.exp(2 * margins))  # as the model takes it from its trees
             p = p if damaged else 1 - p
             # Summed row by row, so that equal readings get equal results wherever they stand.
-            found.append(np.column_stack([p[:, -1], p[:, 0], *[(p * w).sum(axis=1) for w in weights]]))
+            changes = [np.diff(p, axis=i + 1).reshape(len(own), -1) for i in range(len(base))]
+            p = p.reshape(len(own), -1)
+            found.append(np.column_stack([p[:, -1], p[:, 0], *[(x * weights).sum(axis=1) for x in changes]]))
         width = len(base) + 2
         values = np.concatenate(found).ravel() if found else np.zeros(0)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, width), pa.int32()), pa.array(values))
