@@ -52,29 +52,24 @@ HOT_DOCUMENTS = 10_000
 #: Batches pass on the counts of anchors that so many of their documents hold.
 _COUNTED = 4
 #: Bytes of text that are hashed at once.
-_CHUNK = 1_000_000
+_CHUNK = 100_000
 #: Stands for a null doc_id.
 _LAST = (1 << 63) - 1
 
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position that has so many after it."""
-    size, h = 1, _BYTES[data]
-    parts = {1: h}
-    while size * 2 <= GRAM:
-        h = h[:-size] * _ODD + h[size:]
-        h ^= h >> np.uint64(29)
-        size *= 2
-        parts[size] = h
-    rest = GRAM - size
-    if rest:
-        tail = parts[rest][size:]
-        h = h[: len(tail)] * _ODD + tail
-    h = h * _ODD
-    return h ^ h >> np.uint64(32)
+    n = len(data) - GRAM + 1
+    h = np.full(n, _ODD)
+    for at in [*range(0, GRAM - 8, 8), GRAM - 8]:
+        h ^= np.ndarray(n, "<u8", data, at, (1,))  # the eight bytes from each position
+        h *= _ODD
+        h ^= h >> np.uint64(32)
+    h *= _ODD
+    h ^= h >> np.uint64(29)
+    return h
 
 
 def _window_minima(h: np.ndarray, width: int) -> np.ndarray:
@@ -131,6 +126,12 @@ def _cut(values: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return np.split(values, starts[1:]) if len(starts) else []
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, anchors): names of the anchors of each document that other documents have too."""
 
@@ -139,7 +140,9 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             owner, _, _, names = _segments(_utf8(batch.column(1)))
-            pairs = np.unique(np.stack([names, ids[owner]], axis=1), axis=0) if len(names) else np.zeros((0, 2), np.int64)
+            some, number = np.unique(ids, return_inverse=True)
+            both = _distinct(names << 23 | number[owner])
+            pairs = np.stack([both >> 23, some[both & (1 << 23) - 1]], axis=1)
             first = np.append(True, pairs[1:, 0] != pairs[:-1, 0])[: len(pairs)]
             many = np.diff(np.append(np.nonzero(first)[0], len(pairs)))
             settled = np.repeat(many > 1, many)
@@ -168,7 +171,7 @@ def _shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         docs = lists.flatten().to_numpy()
         shared = np.ones(len(names), dtype=bool)
         if key[0].as_py() >= 0:
-            order = np.argsort(names, kind="stable")
+            order = np.argsort(names)
             same = names[order][1:] == names[order][:-1]
             shared[order] = np.append(same, False) | np.append(False, same)
         # Each batch gets back its own documents, in one row.
@@ -215,22 +218,24 @@ def _repeated_in(texts: list[bytes], occurrences: np.ndarray) -> tuple[np.ndarra
     joined = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int16) + 1
     begins = np.cumsum(lengths + 1) - lengths - 1
     joined[begins + lengths] = 0
-    order = suffix_array(joined, LENGTH)
     owner = np.repeat(np.arange(len(texts)), lengths + 1)
-    order = order[order + LENGTH <= begins[owner[order]] + lengths[owner[order]]]
+    whole = np.arange(len(joined)) + LENGTH <= (begins + lengths)[owner]
+    order = suffix_array(joined, LENGTH, whole)
+    order = order[whole[order]]
     least = np.full(len(texts), _LAST)
     np.minimum.at(least, occurrences[:, 0], occurrences[:, 1])
     groups = np.nonzero(np.append(True, ~common_prefix_reaches(order, packed_symbols(joined), LENGTH)))[0]
     smallest = np.minimum.reduceat(least[owner[order]], groups)
     holder = np.full(len(joined), _LAST)
     holder[order] = np.repeat(smallest, np.diff(np.append(groups, len(order))))
-    strings = lengths[occurrences[:, 0]] - LENGTH + 1
-    row = np.repeat(np.arange(len(occurrences)), strings)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    row, step = _counted_up(lengths[occurrences[:, 0]] - LENGTH + 1)
     held = holder[begins[occurrences[row, 0]] + step] < occurrences[row, 1]
     row, step = row[held], step[held]
-    start = occurrences[row, 2] + step
-    return _merged(occurrences[row, 1], start, start + LENGTH)
+    new = np.append(True, (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1))[: len(row)]
+    first = np.nonzero(new)[0]
+    last = np.append(first[1:], len(row))[: len(first)] - 1
+    start = occurrences[row[first], 2]
+    return _merged(occurrences[row[first], 1], start + step[first], start + step[last] + LENGTH)
 
 
 def _hot_anchors(shared: DataFrame) -> np.ndarray:
@@ -250,6 +255,29 @@ def _hot_anchors(shared: DataFrame) -> np.ndarray:
     return bitmap(counts.filter(F.col("documents") > HOT_DOCUMENTS).select((F.col("name") % BITMAP_BITS).alias("slot")))
 
 
+def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Whether each value is one of ``some``, which are in ascending order."""
+    if not len(some):
+        return np.zeros(len(values), dtype=bool)
+    return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values
+
+
+def _counted_up(many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row number as often as ``many`` says, and 0, 1, 2, ... beside it."""
+    row = np.repeat(np.arange(len(many)), many)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+
+
+def _strings(texts: list[bytes], owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [texts[o][s:e] for o, s, e in zip(owner.tolist(), starts.tolist(), ends.tolist())]
+
+
+def _held_before(strings: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """Whether the first doc that has each string is a smaller one; the docs are in ascending order."""
+    first: dict[bytes, int] = {}
+    return np.fromiter(map(first.setdefault, strings, docs.tolist()), np.int64, len(strings)) < docs
+
+
 def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
     """(bucket, parts, docs, starts): text that may be repeated, from documents given with their shared ``anchors``.
 
@@ -264,42 +292,43 @@ def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame
             owner, start, count, names = _segments(texts)
             lists = batch.column(2)
             many = np.diff(lists.offsets.to_numpy())
-            shared = np.unique(np.repeat(np.arange(len(ids)), many) << 40 | lists.flatten().to_numpy())
-            chosen = np.nonzero(np.isin(owner << 40 | names, shared))[0]
+            shared = _distinct(np.repeat(np.arange(len(ids)), many) << 40 | lists.flatten().to_numpy())
+            chosen = np.nonzero(_among(owner << 40 | names, shared))[0]
             chosen = chosen[np.lexsort((start[chosen], ids[owner[chosen]]))]
-            first: dict[bytes, int] = {}
-            asked: dict[int, tuple[list, list, list]] = {}
-            settled: list[tuple[int, int, int]] = []
-
-            def put(part: bytes, doc: int, s: int, bucket: int) -> None:
-                parts, docs, starts = asked.setdefault(bucket, ([], [], []))
-                parts.append(part)
-                docs.append(doc)
-                starts.append(s)
-
-            apart = in_bitmap(sent.value, names[chosen]).tolist()
-            for o, s, n, name, split in zip(*(x[chosen].tolist() for x in (owner, start, count, names)), apart):
-                end = s + n + LENGTH - 1
-                part, doc = texts[o][s:end], int(ids[o])
-                if first.setdefault(part, doc) < doc:
-                    settled.append((doc, s, end))
-                elif not split:
-                    put(part, doc, s, name % buckets)
-                else:
-                    for at in range(n):
-                        string = part[at : at + LENGTH]
-                        # A segment of one string has just been entered itself.
-                        if first.setdefault(string, doc) < doc:
-                            settled.append((doc, s + at, s + at + LENGTH))
-                        else:
-                            put(string, doc, s + at, zlib.crc32(string) % buckets)
-            rows = [(b, *x) for b, x in asked.items()]
-            if settled:
-                doc, s, e = _merged(*np.array(settled, dtype=np.int64).T)
-                rows.append((-1 - int(ids[0] % 1_000_003), [x.to_bytes(8, "little") for x in e.tolist()], doc, s))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = [pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=["bucket", "parts", "docs", "starts"])
+            owner, start, count, names = (x[chosen] for x in (owner, start, count, names))
+            docs, ends = ids[owner], start + count + (LENGTH - 1)
+            parts = _strings(texts, owner, start, ends)
+            held = _held_before(parts, docs)
+            settled = [(docs[held], start[held], ends[held])]
+            apart = in_bitmap(sent.value, names)
+            together = np.nonzero(~held & ~apart)[0]
+            asked = [(names[together] % buckets, docs[together], start[together])]
+            parts = [parts[i] for i in together.tolist()]
+            split = np.nonzero(~held & apart)[0]
+            if len(split):
+                row, step = _counted_up(count[split])
+                row = split[row]
+                docs, start = docs[row], start[row] + step
+                strings = _strings(texts, owner[row], start, start + LENGTH)
+                held = _held_before(strings, docs)
+                settled.append((docs[held], start[held], start[held] + LENGTH))
+                left = np.nonzero(~held)[0]
+                strings = [strings[i] for i in left.tolist()]
+                asked.append((np.fromiter(map(zlib.crc32, strings), np.int64, len(strings)) % buckets, docs[left], start[left]))
+                parts += strings
+            bucket, docs, starts = (np.concatenate(x) for x in zip(*asked))
+            order = np.argsort(bucket, kind="stable")
+            some, firsts = np.unique(bucket[order], return_index=True)
+            offsets = np.append(firsts, len(order))
+            values = [pa.array([parts[i] for i in order.tolist()], pa.binary()), docs[order], starts[order]]
+            doc, start, end = _merged(*(np.concatenate(x) for x in zip(*settled)))
+            if len(doc):
+                some = np.append(some, -1 - int(ids[0] % 1_000_003))
+                offsets = np.append(offsets, offsets[-1] + len(doc))
+                ends = pa.array([x.to_bytes(8, "little") for x in end.tolist()], pa.binary())
+                values = [pa.concat_arrays([values[0], ends]), np.append(values[1], doc), np.append(values[2], start)]
+            lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x)) for x in values]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), *lists], names=["bucket", "parts", "docs", "starts"])
 
     return docs.mapInArrow(ask, "bucket long, parts array<binary>, docs array<long>, starts array<long>")
 
@@ -331,11 +360,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _kept(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
+def _pairs(spans: pa.Array) -> list[list[tuple[int, int]]]:
+    """The start and end of each row's spans."""
+    starts, ends = (x.to_pylist() for x in spans.flatten().flatten())
+    to = np.cumsum(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    return [list(zip(starts[a:b], ends[a:b])) for a, b in zip([0, *to], to)]
+
+
+def _kept(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     """What is left of a text without its spans, and the number of runs removed."""
     kept, at, runs = [], 0, 0
     end = -1
-    for start, stop in sorted((x["start"], x["end"]) for x in spans or ()):
+    for start, stop in sorted(spans):
         if start > end:
             runs += 1
             kept.append(text[at:start])
@@ -354,7 +390,7 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The bytes left of each text, and how many runs of bytes were removed."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_kept(t, s) for t, s in zip(_utf8(texts), spans.to_pylist())]
+        rows = [_kept(t, s) for t, s in zip(_utf8(texts), _pairs(spans))]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())], ["kept", "runs"])
 
     return _in_portions(cut, texts, spans)
@@ -365,7 +401,7 @@ def text_left(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without its spans; bytes of characters cut in two are dropped."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
+        rows = zip(texts.to_pylist(), _pairs(spans))
         return pa.array([_kept(t.encode("utf-8", "surrogatepass"), s)[0].decode("utf-8", "ignore") if t and s else t for t, s in rows], pa.string())
 
     return _in_portions(cut, texts, spans)

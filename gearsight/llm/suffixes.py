@@ -6,7 +6,8 @@ first symbols, in ascending order, puts it in place. Whole buckets are scanned
 at a time.
 
 Only the first ``depth`` symbols decide the order; that is all a search for
-common strings of that length needs.
+common strings of that length needs. If only some suffixes are wanted, the others
+are left out, except those from which a wanted one is put in place.
 """
 
 from __future__ import annotations
@@ -20,11 +21,9 @@ _PACKED = 7
 def packed_symbols(text: np.ndarray) -> np.ndarray:
     """The next seven symbols from each position as one number; zeros follow the end."""
     padded = np.concatenate([text, np.zeros(_PACKED, dtype=text.dtype)]).astype(np.int64)
-    keys = np.zeros(len(text), dtype=np.int64)
-    for j in range(_PACKED):
-        keys <<= 9
-        keys |= padded[j : j + len(text)]
-    return keys
+    three = padded[:-2] << 18 | padded[1:-1] << 9 | padded[2:]
+    n = len(text)
+    return three[:n] << 36 | three[3 : n + 3] << 9 | padded[6 : n + 6]
 
 
 def smaller_than_successor(text: np.ndarray) -> np.ndarray:
@@ -40,7 +39,7 @@ def sort_directly(positions: np.ndarray, keys: np.ndarray, depth: int) -> np.nda
     """``positions`` by the first ``depth`` symbols of their suffixes."""
     if not len(positions):
         return positions
-    order = positions[np.argsort(keys[positions], kind="stable")]
+    order = positions[np.argsort(keys[positions])]
     tied = np.arange(len(order))
     group = np.zeros(len(order), dtype=np.int64)
     for offset in range(_PACKED, depth + _PACKED, _PACKED):
@@ -58,29 +57,42 @@ def sort_directly(positions: np.ndarray, keys: np.ndarray, depth: int) -> np.nda
     return order
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``text`` (symbols 1 to 256, with a 0 after each text) in order of their suffixes."""
-    n = len(text)
-    if not n:
+def with_successors(wanted: np.ndarray, direct: np.ndarray) -> np.ndarray:
+    """``wanted`` positions and, after each that isn't sorted directly, those up to one that is or to the last."""
+    at = np.arange(len(wanted))
+    latest = np.maximum.accumulate(np.where(wanted, at, -1))
+    stop = np.maximum.accumulate(np.where(direct, at, -1))
+    return latest > np.append(-1, stop[:-1])
+
+
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Positions of ``text`` (symbols 1 to 256, with a 0 after each text) in order of their suffixes.
+
+    With ``wanted``, a mask, those of all wanted suffixes and of some others.
+    """
+    if not len(text):
         return np.zeros(0, dtype=np.int64)
     keys = packed_symbols(text)
     direct = smaller_than_successor(text)
-    counts = np.bincount(text, minlength=258)
+    taken = np.ones(len(text), dtype=bool) if wanted is None else with_successors(wanted, direct | (text == 0))
+    n = int(np.count_nonzero(taken))
+    counts = np.bincount(text[taken], minlength=258)
     ends = np.cumsum(counts)
     free = ends - counts  # next free place at the front of each bucket
     result = np.empty(n, dtype=np.int64)
-    chosen = sort_directly(np.nonzero(direct)[0], keys, depth)
+    chosen = sort_directly(np.nonzero(direct & taken)[0], keys, depth)
     held = np.bincount(text[chosen], minlength=258)
     backs = ends - held
     places = np.repeat(backs - np.append(0, np.cumsum(held)[:-1]), held) + np.arange(len(chosen))
     result[places] = chosen
-    zeros = np.nonzero(text == 0)[0]
+    zeros = np.nonzero((text == 0) & taken)[0]
+    induced = taken & ~direct & (text > 0)
     result[: len(zeros)] = zeros
 
     def induce(scanned: np.ndarray, symbol: int) -> np.ndarray:
         """Places the predecessors of scanned suffixes; returns those that fall into the bucket being scanned."""
         before = scanned[scanned > 0] - 1
-        before = before[~direct[before] & (text[before] > 0)]
+        before = before[induced[before]]
         first = text[before]
         ranked = np.argsort(first, kind="stable")
         before, first = before[ranked], first[ranked]

@@ -137,6 +137,18 @@ def test_suffixes_sort_like_strings():
         assert keys == sorted(keys)
 
 
+def test_wanted_suffixes_are_sorted_with_few_others():
+    rng = random.Random(5)
+    text = np.array([rng.randint(1, 4) if i % 60 else 0 for i in range(1, 3001)], dtype=np.int16)
+    wanted = np.arange(3000) % 60 < 12
+    order = suffixes.suffix_array(text, 14, wanted)
+    assert set(order) >= set(np.nonzero(wanted)[0])
+    assert len(order) < 2 * np.count_nonzero(wanted)
+    everything = suffixes.suffix_array(text, 60)
+    keys = {i: tuple(text[i : i + 14]) for i in range(3000)}
+    assert [keys[i] for i in order if wanted[i]] == [keys[i] for i in everything if wanted[i]]
+
+
 def test_toxicity_finds_changed_insults(spark):
     """The insult is an invented word."""
     rng = random.Random(3)
