@@ -268,14 +268,14 @@ def _counted_up(many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
 
 
-def _strings(texts: list[bytes], owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    return [texts[o][s:e] for o, s, e in zip(owner.tolist(), starts.tolist(), ends.tolist())]
+def _strings(texts: list[bytes], owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    return (texts[o][s:e] for o, s, e in zip(owner.tolist(), starts.tolist(), ends.tolist()))
 
 
-def _held_before(strings: list[bytes], docs: np.ndarray) -> np.ndarray:
+def _held_before(strings: Iterator[bytes], docs: np.ndarray) -> np.ndarray:
     """Whether the first doc that has each string is a smaller one; the docs are in ascending order."""
     first: dict[bytes, int] = {}
-    return np.fromiter(map(first.setdefault, strings, docs.tolist()), np.int64, len(strings)) < docs
+    return np.fromiter(map(first.setdefault, strings, docs.tolist()), np.int64, len(docs)) < docs
 
 
 def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
@@ -297,23 +297,21 @@ def _dealt_segments(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame
             chosen = chosen[np.lexsort((start[chosen], ids[owner[chosen]]))]
             owner, start, count, names = (x[chosen] for x in (owner, start, count, names))
             docs, ends = ids[owner], start + count + (LENGTH - 1)
-            parts = _strings(texts, owner, start, ends)
-            held = _held_before(parts, docs)
+            held = _held_before(_strings(texts, owner, start, ends), docs)
             settled = [(docs[held], start[held], ends[held])]
             apart = in_bitmap(sent.value, names)
             together = np.nonzero(~held & ~apart)[0]
             asked = [(names[together] % buckets, docs[together], start[together])]
-            parts = [parts[i] for i in together.tolist()]
+            parts = list(_strings(texts, owner[together], start[together], ends[together]))
             split = np.nonzero(~held & apart)[0]
             if len(split):
                 row, step = _counted_up(count[split])
                 row = split[row]
-                docs, start = docs[row], start[row] + step
-                strings = _strings(texts, owner[row], start, start + LENGTH)
-                held = _held_before(strings, docs)
+                owner, docs, start = owner[row], docs[row], start[row] + step
+                held = _held_before(_strings(texts, owner, start, start + LENGTH), docs)
                 settled.append((docs[held], start[held], start[held] + LENGTH))
                 left = np.nonzero(~held)[0]
-                strings = [strings[i] for i in left.tolist()]
+                strings = list(_strings(texts, owner[left], start[left], start[left] + LENGTH))
                 asked.append((np.fromiter(map(zlib.crc32, strings), np.int64, len(strings)) % buckets, docs[left], start[left]))
                 parts += strings
             bucket, docs, starts = (np.concatenate(x) for x in zip(*asked))
